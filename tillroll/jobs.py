@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, summaries, trends
+from tillroll.operators import cleaning, cohorts, ranking, rfm, summaries, trends
 from tillroll.sources import read_order_lines
 
 
@@ -91,3 +91,74 @@ def monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.regional_monthly_trend(clean_order_lines(spark, data_dir))
+
+
+# --- ranking, RFM and cohorts --------------------------------------------
+
+
+def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.rfm_metrics(clean_order_lines(spark, data_dir))
+
+
+def frequency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    ranked = rfm.frequency_rank(rfm.rfm_metrics(clean_order_lines(spark, data_dir)))
+    return ranked.select("customer_id", "customer_name", "segment", "frequency", "frequency_rank")
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = rfm.rfm_scores(rfm.rfm_metrics(clean_order_lines(spark, data_dir)))
+    return scored.select("customer_id", "customer_name", "segment", "recency", "frequency", "monetary",
+                         "r_score", "f_score", "m_score", "rfm_score", "rfm_sum")
+
+
+def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = rfm.rfm_scores(rfm.rfm_metrics(clean_order_lines(spark, data_dir)))
+    return rfm.rfm_segments(scored).select("customer_id", "customer_name", "segment",
+                                           "r_score", "f_score", "m_score", "segment_rfm")
+
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.customer_rfm(clean_order_lines(spark, data_dir))
+
+
+def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.rfm_segment_summary(rfm.customer_rfm(clean_order_lines(spark, data_dir)))
+
+
+def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.segment_distribution(rfm.customer_rfm(clean_order_lines(spark, data_dir)))
+
+
+def order_value_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    totals = summaries.order_totals(clean_order_lines(spark, data_dir))
+    binned = ranking.quantile_bins(totals, "order_total_sales", "value_bin")
+    return binned.select("order_id", "order_total_sales", "value_bin")
+
+
+def cohort_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_fields(clean_order_lines(spark, data_dir)).select(
+        "row_id", "customer_id", "order_month", "cohort_month", "cohort_index")
+
+
+def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_counts(clean_order_lines(spark, data_dir))
+
+
+def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_matrix(cohorts.cohort_counts(clean_order_lines(spark, data_dir)))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_retention(cohorts.cohort_counts(clean_order_lines(spark, data_dir)))
+
+
+def cohort_retention_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_retention_pct(cohorts.cohort_counts(clean_order_lines(spark, data_dir)))
+
+
+def retention_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.retention_kpi(cohorts.cohort_counts(clean_order_lines(spark, data_dir)))
+
+
+def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_revenue(clean_order_lines(spark, data_dir))
