@@ -12,8 +12,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, cohorts, ranking, rfm, summaries, trends
-from tillroll.sources import read_order_lines
+from pyspark.sql import functions as F
+
+from tillroll.functions import clip, parse_us_date, round_half_even, safe_ratio, strip_white_space
+from tillroll.operators import (
+    cleaning,
+    cohorts,
+    distributions,
+    enrich,
+    quality,
+    ranking,
+    rfm,
+    summaries,
+    trends,
+)
+from tillroll.schema import TEXT_COLUMNS
+from tillroll.session import ensure_checkpoint_dir, new_run_dir
+from tillroll.sources import read_order_lines, write_csv
 
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +177,172 @@ def retention_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_revenue(clean_order_lines(spark, data_dir))
+
+
+# --- line-level cleaning steps over landed lines --------------------------
+
+def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = read_order_lines(spark, data_dir)
+    return landed.select("row_id", parse_us_date("order_date").alias("order_date"),
+                         parse_us_date("ship_date").alias("ship_date"))
+
+
+def trim_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = read_order_lines(spark, data_dir)
+    return landed.select("row_id", *[strip_white_space(c).alias(c) for c in TEXT_COLUMNS])
+
+
+def drop_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = cleaning.business_columns(read_order_lines(spark, data_dir))
+    return cleaning.drop_duplicate_lines(cleaning.trim_text(cleaning.parse_dates(df)))
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = read_order_lines(spark, data_dir).select("row_id", parse_us_date("order_date").alias("order_date"))
+    return cleaning.calendar_features(landed)
+
+
+def ship_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = cleaning.parse_dates(read_order_lines(spark, data_dir).select("row_id", "order_date", "ship_date"))
+    return cleaning.ship_days(landed).select("row_id", "ship_days")
+
+
+def line_profit_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = read_order_lines(spark, data_dir)
+    return landed.select("row_id", safe_ratio("profit", "sales").alias("profit_margin"))
+
+
+def discount_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = read_order_lines(spark, data_dir).select("row_id", "discount")
+    return cleaning.with_discount_flag(landed).select("row_id", "discounted")
+
+
+def clipped_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = read_order_lines(spark, data_dir)
+    return landed.select("row_id", clip(safe_ratio("profit", "sales"), -1.0, 1.0).alias("clipped_margin"))
+
+
+def round_line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = read_order_lines(spark, data_dir)
+    return landed.select("row_id", *[round_half_even(c, 2).alias(c) for c in ("sales", "discount", "profit")])
+
+
+def load_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the landed lines and write the clean table (Parquet) to a fresh
+    folder in the work area; returns the written table."""
+    path = new_run_dir(spark, "clean_lines")
+    clean_order_lines(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# --- quality ----------------------------------------------------------------
+
+def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dataset_overview(clean_order_lines(spark, data_dir))
+
+
+def approx_distinct_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dataset_overview(clean_order_lines(spark, data_dir), approximate=True)
+
+
+def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_row_count(read_order_lines(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_counts(clean_order_lines(spark, data_dir))
+
+
+def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.numeric_summary(clean_order_lines(spark, data_dir))
+
+
+def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.numeric_summary(clean_order_lines(spark, data_dir), approximate=True)
+
+
+def repeated_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_landings(read_order_lines(spark, data_dir))
+
+
+def customer_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.customer_identity_conflicts(clean_order_lines(spark, data_dir))
+
+
+def product_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.product_name_conflicts(clean_order_lines(spark, data_dir))
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine_bad_lines(read_order_lines(spark, data_dir))
+
+
+# --- distributions ----------------------------------------------------------
+
+def margin_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.margin_histogram(clean_order_lines(spark, data_dir))
+
+
+def margin_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.margin_density(clean_order_lines(spark, data_dir))
+
+
+def binned_margin_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.binned_margin_density(clean_order_lines(spark, data_dir))
+
+
+def margin_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.margin_box_stats(clean_order_lines(spark, data_dir))
+
+
+def approx_margin_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.margin_box_stats(clean_order_lines(spark, data_dir), approximate=True)
+
+
+# --- ordering and previews --------------------------------------------------
+
+def sorted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranking.sorted_positions(clean_order_lines(spark, data_dir))
+
+
+def monthly_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = trends.monthly_features(clean_order_lines(spark, data_dir))
+    return ranking.head_tail(m, "order_month", 6,
+                             ["order_month", "sales", "profit", "sales_yoy_growth", "months_since_start"])
+
+
+# --- enrichment -------------------------------------------------------------
+
+def attach_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = clean_order_lines(spark, data_dir)
+    return enrich.attach_order_totals(lines.select("row_id", "order_id"), lines).select(
+        "row_id", "order_id", *enrich.ORDER_TOTAL_COLUMNS)
+
+
+def attach_monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = clean_order_lines(spark, data_dir)
+    rows = enrich.attach_monthly_features(lines.select("row_id", "order_month"), trends.monthly_features(lines))
+    return rows.select("row_id", "order_month", *enrich.MONTH_FEATURE_COLUMNS)
+
+
+def attach_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = clean_order_lines(spark, data_dir)
+    rows = enrich.attach_rfm(lines.select("row_id", "customer_id"), rfm.customer_rfm(lines))
+    return rows.select("row_id", "customer_id", *enrich.RFM_LINE_COLUMNS)
+
+
+def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.orders_enriched(clean_order_lines(spark, data_dir))
+
+
+def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the flat dashboard extract, write it as CSV with a header to a
+    fresh folder in the work area, and return the extract."""
+    ensure_checkpoint_dir(spark)
+    extract = enrich.dashboard_extract(clean_order_lines(spark, data_dir)).checkpoint(eager=True)
+    write_csv(extract, new_run_dir(spark, "dashboard_data"))
+    return extract
+
+
+def segment_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.segment_revenue_by_region(enrich.dashboard_extract(clean_order_lines(spark, data_dir)))

@@ -55,3 +55,40 @@ FROM clean
 def money_sum(c: str) -> str:
     """Exact money sum as double, 0 when all values are null."""
     return f"coalesce(sum(TRY_CAST({c} AS DECIMAL(38,10))), 0)::DOUBLE"
+
+
+_MARGIN = "CASE WHEN sales <> 0 THEN profit::DOUBLE / sales::DOUBLE END"
+
+PARSE_ORDER_DATES_SQL = f"SELECT row_id, {_date('order_date')}, {_date('ship_date')} FROM order_lines"
+
+TRIM_TEXT_COLUMNS_SQL = "SELECT row_id, " + ", ".join(_trim(c) for c in _TEXT) + " FROM order_lines"
+
+DROP_DUPLICATE_LINES_SQL = f"SELECT DISTINCT * FROM ({PARSED_LINES_SQL})"
+
+CALENDAR_FEATURES_SQL = f"""
+SELECT row_id, order_date, year(order_date)::BIGINT AS order_year,
+       date_trunc('month', order_date)::DATE AS order_month, strftime(order_date, '%Y-%m') AS order_yearmonth
+FROM (SELECT row_id, {_date('order_date')} FROM order_lines)
+"""
+
+SHIP_DAYS_SQL = f"""
+SELECT row_id, (ship_date - order_date)::BIGINT AS ship_days
+FROM (SELECT row_id, {_date('order_date')}, {_date('ship_date')} FROM order_lines)
+"""
+
+LINE_PROFIT_MARGIN_SQL = f"SELECT row_id, {_MARGIN} AS profit_margin FROM order_lines"
+
+DISCOUNT_FLAG_SQL = "SELECT row_id, coalesce(discount > 0, false) AS discounted FROM order_lines"
+
+CLIPPED_MARGIN_SQL = f"""
+SELECT row_id, CASE WHEN m < -1 THEN -1.0 WHEN m > 1 THEN 1.0 ELSE m END AS clipped_margin
+FROM (SELECT row_id, {_MARGIN} AS m FROM order_lines)
+"""
+
+ROUND_LINE_MEASURES_SQL = """
+SELECT row_id, round_even(sales * 100, 0) / 100 + 0.0 AS sales, round_even(discount * 100, 0) / 100 + 0.0 AS discount,
+       round_even(profit * 100, 0) / 100 + 0.0 AS profit
+FROM order_lines
+"""
+
+LOAD_CLEAN_LINES_SQL = CLEAN_LINES_SQL

@@ -155,3 +155,63 @@ def quantile_bins(df: DataFrame, value_col: str, out: str, q: int = 5, by: Seque
         b = (F.lit(q + 1) - b).cast("bigint")
     bins = with_n.select(*keys, value_col, b.alias(out))
     return null_safe_join(df, bins, [*keys, value_col], "left")
+
+
+def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], names: Sequence[str],
+                    by: Sequence[str] = (), n_buckets: int | None = None) -> DataFrame:
+    """Linearly interpolated quantiles of ``value_col`` per ``by`` group.
+
+    The quantile at ``p`` sits at 0-based position ``(n - 1) p`` of the
+    sorted non-null values, interpolated between its two neighbours. Values
+    are ranked with ``running_before`` over (group, value) counts, so no
+    group is ever held in one task; each row then checks which wanted
+    positions it covers, and only those rows reach a small final aggregate.
+    """
+    keys = list(by)
+    vals = (df.where(F.col(value_col).isNotNull()).groupBy(*keys, value_col)
+              .agg(F.count(F.lit(1)).alias("_cnt")))
+    pos = running_before(vals, [F.col(value_col).asc()], keys, "_cnt", "_before", n_buckets)
+    nstats = pos.groupBy(*keys).agg(F.sum("_cnt").cast("bigint").alias("_n"))
+    with_n = null_safe_join(pos, nstats, keys) if keys else pos.crossJoin(F.broadcast(nstats))
+    n = F.col("_n")
+
+    def covers(j):
+        return (F.col("_before") <= j) & (j < F.col("_before") + F.col("_cnt"))
+
+    picks, anyc = [], F.lit(False)
+    for i, p in enumerate(probs):
+        exact = (n - 1).cast("double") * F.lit(float(p))
+        lo = F.floor(exact).cast("bigint")
+        hi = F.least(lo + 1, n - 1)
+        picks += [F.when(covers(lo), F.col(value_col)).alias(f"_lo{i}"),
+                  F.when(covers(hi), F.col(value_col)).alias(f"_hi{i}"),
+                  (exact - lo).alias(f"_fr{i}")]
+        anyc = anyc | covers(lo) | covers(hi)
+    hit = with_n.where(anyc).select(*keys, *picks)
+    agg = hit.groupBy(*keys).agg(*[F.max(f"_{k}{i}").alias(f"_{k}{i}")
+                                   for i in range(len(probs)) for k in ("lo", "hi", "fr")])
+    return agg.select(*keys, *[
+        (F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_fr{i}")).alias(name)
+        for i, name in enumerate(names)])
+
+
+def sorted_positions(lines: DataFrame, n_buckets: int | None = None) -> DataFrame:
+    """Clean lines ordered by order date (undated last), then row id, with a
+    1-based ``position``: a global sort without a single-task window."""
+    keyed = lines.select("row_id", "order_date")
+    ranked = positions(keyed, [F.col("order_date").asc_nulls_last(), F.col("row_id").asc()],
+                       n_buckets=n_buckets)
+    return ranked.select("position", "row_id", "order_date")
+
+
+def head_tail(df: DataFrame, order_col: str, n: int, cols: Sequence[str]) -> DataFrame:
+    """The first and the last ``n`` rows of ``df`` in ``order_col`` order,
+    with ``end`` ('head' or 'tail') and ``position`` from each end. Each end
+    is a distributed top-n, so only ``n`` rows per task reach the merge."""
+    head = df.orderBy(F.col(order_col).asc()).limit(n)
+    tail = df.orderBy(F.col(order_col).desc()).limit(n)
+    wh = Window.orderBy(F.col(order_col).asc())
+    wt = Window.orderBy(F.col(order_col).desc())
+    h = head.select(F.lit("head").alias("end"), F.row_number().over(wh).cast("bigint").alias("position"), *cols)
+    t = tail.select(F.lit("tail").alias("end"), F.row_number().over(wt).cast("bigint").alias("position"), *cols)
+    return h.unionByName(t)
