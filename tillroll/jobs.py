@@ -18,6 +18,7 @@ from tillroll.functions import clip, parse_us_date, round_half_even, safe_ratio,
 from tillroll.operators import (
     cleaning,
     cohorts,
+    corrections,
     distributions,
     enrich,
     quality,
@@ -28,7 +29,8 @@ from tillroll.operators import (
 )
 from tillroll.schema import TEXT_COLUMNS
 from tillroll.session import ensure_checkpoint_dir, new_run_dir
-from tillroll.sources import read_order_lines, write_csv
+from tillroll.sources import read_csv_exports, read_line_corrections, read_order_lines, write_csv
+from tillroll.sources import csv_exports
 
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,3 +348,43 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.segment_revenue_by_region(enrich.dashboard_extract(clean_order_lines(spark, data_dir)))
+
+
+def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard extract as a lazy DataFrame, without writing it."""
+    return enrich.dashboard_extract(clean_order_lines(spark, data_dir))
+
+
+# --- restatements -----------------------------------------------------------
+
+def apply_line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.apply_line_corrections(clean_order_lines(spark, data_dir),
+                                              read_line_corrections(spark, data_dir))
+
+
+def corrected_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.monthly_sales(apply_line_corrections(spark, data_dir))
+
+
+def orphan_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.orphan_corrections(read_line_corrections(spark, data_dir),
+                                          read_order_lines(spark, data_dir))
+
+
+# --- legacy CSV exports -----------------------------------------------------
+
+def csv_field_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_exports.csv_field_count_mismatches(read_csv_exports(spark, data_dir))
+
+
+def csv_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines from the legacy CSV exports (lazy, not written)."""
+    return cleaning.clean_lines(csv_exports.parse_csv_exports(read_csv_exports(spark, data_dir)))
+
+
+def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the CSV exports into clean lines, write them (Parquet) to a fresh
+    folder in the work area and return the written table."""
+    path = new_run_dir(spark, "csv_export_lines")
+    csv_export_lines(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
