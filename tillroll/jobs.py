@@ -27,10 +27,12 @@ from tillroll.operators import (
     summaries,
     trends,
 )
+from tillroll import plans
 from tillroll.schema import TEXT_COLUMNS
 from tillroll.session import ensure_checkpoint_dir, new_run_dir
 from tillroll.sources import read_csv_exports, read_line_corrections, read_order_lines, write_csv
-from tillroll.sources import csv_exports
+from tillroll.sources import csv_exports, table_path
+from tillroll.streaming import LineStream, landed_stream
 
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,3 +390,64 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "csv_export_lines")
     csv_export_lines(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# --- stages -----------------------------------------------------------------
+
+def _stage_input(spark: SparkSession, data_dir: str, label: str) -> tuple[DataFrame, str]:
+    out_dir = new_run_dir(spark, label)
+    lines = plans.materialize_lines(clean_order_lines(spark, data_dir), f"{out_dir}/_clean_lines")
+    return lines, out_dir
+
+
+def explore_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, out_dir = _stage_input(spark, data_dir, "explore_stage")
+    return plans.explore_stage(lines, out_dir)
+
+
+def feature_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, out_dir = _stage_input(spark, data_dir, "feature_stage")
+    return plans.feature_stage(lines, out_dir)
+
+
+def customer_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, out_dir = _stage_input(spark, data_dir, "customer_stage")
+    return plans.customer_stage(lines, out_dir)
+
+
+def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plans.run_all_stages(clean_order_lines(spark, data_dir), new_run_dir(spark, "all_stages"))
+
+
+# --- streams ----------------------------------------------------------------
+
+def _stream(spark: SparkSession, data_dir: str, label: str, aggregates: tuple[str, ...]) -> LineStream:
+    """Run a line stream over the landed order lines until everything landed
+    so far is processed, under a fresh folder in the work area."""
+    stream = LineStream(spark, new_run_dir(spark, label), aggregates)
+    stream.run(landed_stream(spark, table_path(data_dir, "order_lines")))
+    return stream
+
+
+def incremental_line_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(spark, data_dir, "incremental_line_load", ()).clean_lines()
+
+
+def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(spark, data_dir, "streaming_monthly_sales", ("monthly",)).monthly_sales()
+
+
+def streaming_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(spark, data_dir, "streaming_order_totals", ("orders",)).order_totals()
+
+
+def streaming_rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(spark, data_dir, "streaming_rfm_metrics", ("customers",)).rfm_metrics()
+
+
+def streaming_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(spark, data_dir, "streaming_cohort_counts", ("cohorts",)).cohort_counts()
+
+
+def late_arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(spark, data_dir, "late_arriving_lines", ("late",)).late_lines()
