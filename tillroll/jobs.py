@@ -451,3 +451,11 @@ def streaming_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream(spark, data_dir, "late_arriving_lines", ("late",)).late_lines()
+
+
+def yearly_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.yearly_rfm_snapshots(clean_order_lines(spark, data_dir))
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.segment_migration(rfm.yearly_rfm_snapshots(clean_order_lines(spark, data_dir)))

@@ -6,11 +6,14 @@ id seen with two names or segments has two groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import money_sum
-from tillroll.operators.common import not_null, with_scalars
+from tillroll.functions import money_sum, round_half_even
+from tillroll.functions.numeric import MONEY_TYPE
+from tillroll.operators.common import not_null, null_safe_join, with_scalars
 from tillroll.operators.ranking import bin_of_position, positions, quantile_bins
 
 CUSTOMER_KEYS = ["customer_id", "customer_name", "segment"]
@@ -55,35 +58,42 @@ def rfm_metrics(lines: DataFrame, by=CUSTOMER_KEYS) -> DataFrame:
                     "total_profit")
 
 
-def frequency_rank(metrics: DataFrame, by=CUSTOMER_KEYS, n_buckets: int | None = None) -> DataFrame:
+def frequency_rank(metrics: DataFrame, by=CUSTOMER_KEYS, n_buckets: int | None = None,
+                   within: Sequence[str] = ()) -> DataFrame:
     """Add ``frequency_rank``: 1..n by frequency, ties broken by the group
-    keys (text by code point), computed without a single-task sort."""
+    keys (text by code point), computed without a single-task sort; ranks
+    restart in each ``within`` partition (such as a snapshot year)."""
     keys = list(by)
     ranked = positions(metrics.where(F.col("frequency").isNotNull()),
                        [F.col("frequency").asc(), *[F.col(k).asc() for k in keys]],
-                       out="frequency_rank", n_buckets=n_buckets)
+                       partition_by=list(within), out="frequency_rank", n_buckets=n_buckets)
     unranked = metrics.where(F.col("frequency").isNull()).withColumn("frequency_rank", F.lit(None).cast("bigint"))
     return ranked.unionByName(unranked)
 
 
 def rfm_scores(metrics: DataFrame, by=CUSTOMER_KEYS, q: int = 5, on_duplicate_edges: str = "error",
-               n_buckets: int | None = None) -> DataFrame:
+               n_buckets: int | None = None, within: Sequence[str] = ()) -> DataFrame:
     """Score each group 1..q on recency (reversed: recent is high), frequency
     (by its tie-broken rank) and monetary value, by right-closed quantile
     bins; add the code ``rfm_score`` (R, F, M digits) and ``rfm_sum``.
 
     Raises ``DuplicateEdgesError`` when recency or monetary quantile edges
-    repeat or there is one group.
+    repeat or there is one group. Scores are computed separately within
+    each ``within`` partition.
     """
-    keys = list(by)
-    ranked = frequency_rank(metrics, keys, n_buckets)
-    n_freq = ranked.agg(F.count("frequency_rank").alias("_nf"))
-    scored = with_scalars(ranked, n_freq).withColumn(
+    keys, parts = list(by), list(within)
+    ranked = frequency_rank(metrics, keys, n_buckets, parts)
+    if parts:
+        n_freq = ranked.groupBy(*parts).agg(F.count("frequency_rank").alias("_nf"))
+        ranked = null_safe_join(ranked, n_freq, parts)
+    else:
+        ranked = with_scalars(ranked, ranked.agg(F.count("frequency_rank").alias("_nf")))
+    scored = ranked.withColumn(
         "f_score", F.when(F.col("frequency_rank").isNotNull(), bin_of_position("frequency_rank", "_nf", q)))
-    scored = quantile_bins(scored, "monetary", "m_score", q, on_duplicate_edges=on_duplicate_edges,
-                           n_buckets=n_buckets)
-    scored = quantile_bins(scored, "recency", "r_score", q, reverse=True, on_duplicate_edges=on_duplicate_edges,
+    scored = quantile_bins(scored, "monetary", "m_score", q, by=parts, on_duplicate_edges=on_duplicate_edges,
                            n_buckets=n_buckets)
+    scored = quantile_bins(scored, "recency", "r_score", q, by=parts, reverse=True,
+                           on_duplicate_edges=on_duplicate_edges, n_buckets=n_buckets)
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     return scored.drop("_nf", "frequency_rank").withColumns({
         "rfm_score": F.concat(r.cast("string"), f.cast("string"), m.cast("string")),
@@ -123,8 +133,6 @@ def customer_rfm(lines: DataFrame, on_duplicate_edges: str = "error", n_buckets:
 def rfm_segment_summary(rfm: DataFrame) -> DataFrame:
     """Per segment: distinct customers, revenue, mean recency and frequency
     (rounded half-to-even to 2 places); highest revenue first."""
-    from tillroll.functions import round_half_even
-
     g = (rfm.where(not_null("segment_rfm")).groupBy("segment_rfm")
             .agg(F.count_distinct("customer_id").alias("customers"),
                  money_sum("monetary").alias("revenue"),
@@ -139,3 +147,73 @@ def segment_distribution(rfm: DataFrame) -> DataFrame:
     return (rfm.where(not_null("segment_rfm")).groupBy("segment_rfm")
                .agg(F.count(F.lit(1)).alias("count"))
                .orderBy(F.desc("count"), F.asc("segment_rfm")))
+
+
+SNAPSHOT_COLUMNS = ["snapshot_year", "customer_id", "customer_name", "segment", "recency", "frequency",
+                    "monetary", "r_score", "f_score", "m_score", "segment_rfm"]
+
+
+def yearly_rfm_metrics(lines: DataFrame, by=CUSTOMER_KEYS) -> DataFrame:
+    """RFM metrics of every customer group as they stood at the end of each
+    order year Y (lines dated on or before 31 December of Y; snapshot = their
+    latest order date plus one day), keyed by ``snapshot_year``.
+
+    Lines are aggregated once per (group, year); each group is then expanded
+    over the years from its first to the last year of the data (at most one
+    row per calendar year) and running windows per group accumulate the
+    metrics, so no line is read once per year.
+    """
+    keys = list(by)
+    dated = lines.where(F.col("order_date").isNotNull()).withColumn("_year", F.year("order_date").cast("bigint"))
+    grouped = dated.where(not_null(*keys))
+    per_year = grouped.groupBy(*keys, "_year").agg(
+        F.max("order_date").alias("_last"), F.min("order_date").alias("_first"),
+        F.sum(F.col("sales").try_cast(MONEY_TYPE)).alias("_sales"))
+    first_order_year = (grouped.where(not_null("order_id")).groupBy(*keys, "order_id")
+                               .agg(F.min("_year").alias("_year")))
+    new_orders = first_order_year.groupBy(*keys, "_year").agg(F.count(F.lit(1)).alias("_new_orders"))
+    bounds = dated.agg(F.max("_year").alias("_last_year"))
+    span = with_scalars(per_year.groupBy(*keys).agg(F.min("_year").alias("_from")), bounds)
+    years = span.select(*keys, F.explode(F.sequence("_from", "_last_year")).alias("_year"))
+    filled = (null_safe_join(years, per_year, [*keys, "_year"], "left")
+              .transform(lambda df: null_safe_join(df, new_orders, [*keys, "_year"], "left")))
+    w = Window.partitionBy(*keys).orderBy("_year").rowsBetween(Window.unboundedPreceding, 0)
+    cum = filled.select(
+        *keys, F.col("_year").alias("snapshot_year"),
+        F.max("_last").over(w).alias("last_purchase"),
+        F.min("_first").over(w).alias("first_purchase"),
+        F.coalesce(F.sum("_new_orders").over(w), F.lit(0)).cast("bigint").alias("frequency"),
+        F.coalesce(F.sum("_sales").over(w), F.lit(0).cast(MONEY_TYPE)).cast("double").alias("monetary"))
+    # One row per calendar year of the data: the latest order date up to it.
+    year_max = dated.groupBy("_year").agg(F.max("order_date").alias("_ymax"))
+    all_years = dated.agg(F.min("_year").alias("_lo"), F.max("_year").alias("_hi")).select(
+        F.explode(F.sequence("_lo", "_hi")).alias("_year"))
+    wy = Window.orderBy("_year").rowsBetween(Window.unboundedPreceding, 0)
+    snapshots = all_years.join(year_max, "_year", "left").select(
+        F.col("_year").alias("snapshot_year"), F.date_add(F.max("_ymax").over(wy), 1).alias("_snapshot"))
+    out = cum.join(F.broadcast(snapshots), "snapshot_year", "left")
+    return out.select("snapshot_year", *keys,
+                      F.datediff("_snapshot", "last_purchase").cast("bigint").alias("recency"),
+                      "frequency", "monetary", "first_purchase", "last_purchase")
+
+
+def yearly_rfm_snapshots(lines: DataFrame, on_duplicate_edges: str = "error",
+                         n_buckets: int | None = None) -> DataFrame:
+    """The scored and labelled RFM table at the end of each order year."""
+    metrics = yearly_rfm_metrics(lines)
+    scored = rfm_scores(metrics, on_duplicate_edges=on_duplicate_edges, n_buckets=n_buckets,
+                        within=["snapshot_year"])
+    return rfm_segments(scored).select(*SNAPSHOT_COLUMNS)
+
+
+def segment_migration(snapshots: DataFrame, by=CUSTOMER_KEYS) -> DataFrame:
+    """Customer groups moving from one segment at year Y to another at Y + 1,
+    counted over groups present with a label in both snapshots."""
+    keys = list(by)
+    a = snapshots.where(F.col("segment_rfm").isNotNull()).select(
+        *keys, F.col("snapshot_year").alias("from_year"), F.col("segment_rfm").alias("from_segment"))
+    b = snapshots.where(F.col("segment_rfm").isNotNull()).select(
+        *keys, (F.col("snapshot_year") - 1).alias("from_year"), F.col("segment_rfm").alias("to_segment"))
+    pairs = a.join(b, [*keys, "from_year"])
+    return (pairs.groupBy("from_year", "from_segment", "to_segment")
+                 .agg(F.count(F.lit(1)).cast("bigint").alias("customers")))

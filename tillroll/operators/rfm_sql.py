@@ -94,3 +94,66 @@ FROM labelled WHERE segment_rfm IS NOT NULL GROUP BY segment_rfm
 SEGMENT_DISTRIBUTION_SQL = RFM_SCORES_CTE + """
 SELECT segment_rfm, count(*)::BIGINT AS count FROM labelled WHERE segment_rfm IS NOT NULL GROUP BY segment_rfm
 """
+
+
+YEARLY_RFM_CTE = CLEAN_LINES_CTE + f""",
+years AS (SELECT unnest(range(min(order_year), max(order_year) + 1))::BIGINT AS snapshot_year
+          FROM clean WHERE order_date IS NOT NULL),
+snap_lines AS (SELECT y.snapshot_year, c.* FROM years y JOIN clean c
+               ON c.order_date IS NOT NULL AND c.order_date <= make_date(y.snapshot_year::INT, 12, 31)),
+snaps AS (SELECT snapshot_year, max(order_date) + 1 AS s FROM snap_lines GROUP BY snapshot_year),
+ymetrics AS (
+  SELECT l.snapshot_year, customer_id, customer_name, segment, (max(s) - max(order_date))::BIGINT AS recency,
+         count(DISTINCT order_id)::BIGINT AS frequency, {money_sum('sales')} AS monetary
+  FROM snap_lines l JOIN snaps USING (snapshot_year)
+  WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL AND segment IS NOT NULL
+  GROUP BY l.snapshot_year, customer_id, customer_name, segment
+),
+yranked AS (
+  SELECT *,
+         rank() OVER (PARTITION BY snapshot_year ORDER BY recency) AS r_rank,
+         count(recency) OVER (PARTITION BY snapshot_year) AS r_n,
+         rank() OVER (PARTITION BY snapshot_year ORDER BY monetary) AS m_rank,
+         count(monetary) OVER (PARTITION BY snapshot_year) AS m_n,
+         row_number() OVER (PARTITION BY snapshot_year ORDER BY frequency, customer_id, customer_name, segment)
+           AS f_rank,
+         count(*) OVER (PARTITION BY snapshot_year) AS f_n
+  FROM ymetrics
+),
+yscored AS (
+  SELECT snapshot_year, customer_id, customer_name, segment, recency, frequency, monetary,
+         CASE WHEN recency IS NOT NULL THEN 6 - {_bin('r_rank', 'r_n')} END::BIGINT AS r_score,
+         {_bin('f_rank', 'f_n')}::BIGINT AS f_score,
+         CASE WHEN monetary IS NOT NULL THEN {_bin('m_rank', 'm_n')} END::BIGINT AS m_score
+  FROM yranked
+),
+ylabelled AS (
+  SELECT *, CASE
+    WHEN r_score IS NULL OR f_score IS NULL OR m_score IS NULL THEN NULL
+    WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+    WHEN r_score >= 3 AND f_score >= 4 THEN 'Loyal Customers'
+    WHEN r_score >= 4 AND f_score <= 2 THEN 'New Customers'
+    WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 3 THEN 'Potential Loyalists'
+    WHEN r_score <= 2 AND f_score >= 4 THEN 'At Risk'
+    WHEN r_score <= 2 AND f_score >= 2 AND m_score >= 3 THEN 'Cant Lose Them'
+    WHEN r_score <= 2 AND f_score <= 2 AND m_score <= 2 THEN 'Lost'
+    WHEN r_score >= 3 AND f_score <= 2 AND m_score <= 2 THEN 'Promising'
+    ELSE 'Needs Attention' END AS segment_rfm
+  FROM yscored
+)
+"""
+
+YEARLY_RFM_SNAPSHOTS_SQL = YEARLY_RFM_CTE + """
+SELECT snapshot_year, customer_id, customer_name, segment, recency, frequency, monetary, r_score, f_score,
+       m_score, segment_rfm FROM ylabelled
+"""
+
+SEGMENT_MIGRATION_SQL = YEARLY_RFM_CTE + """
+SELECT a.snapshot_year AS from_year, a.segment_rfm AS from_segment, b.segment_rfm AS to_segment,
+       count(*)::BIGINT AS customers
+FROM ylabelled a JOIN ylabelled b
+  ON a.customer_id = b.customer_id AND a.customer_name = b.customer_name AND a.segment = b.segment
+ AND b.snapshot_year = a.snapshot_year + 1
+WHERE a.segment_rfm IS NOT NULL AND b.segment_rfm IS NOT NULL
+GROUP BY 1, 2, 3
+"""
