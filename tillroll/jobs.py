@@ -30,14 +30,20 @@ from tillroll.operators import (
 from tillroll import plans
 from tillroll.schema import TEXT_COLUMNS
 from tillroll.session import ensure_checkpoint_dir, new_run_dir
-from tillroll.sources import read_csv_exports, read_line_corrections, read_order_lines, write_csv
+from tillroll.sources import (
+    read_csv_exports,
+    read_line_corrections,
+    read_order_lines,
+    spread_small_input,
+    write_csv,
+)
 from tillroll.sources import csv_exports, table_path
 from tillroll.streaming import LineStream, landed_stream
 
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean line table over the landed order lines (lazy, not written)."""
-    return cleaning.clean_lines(read_order_lines(spark, data_dir))
+    return cleaning.clean_lines(spread_small_input(read_order_lines(spark, data_dir)))
 
 
 # --- summaries ------------------------------------------------------------

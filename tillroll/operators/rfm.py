@@ -15,6 +15,7 @@ from tillroll.functions import money_sum, round_half_even
 from tillroll.functions.numeric import MONEY_TYPE
 from tillroll.operators.common import not_null, null_safe_join, with_scalars
 from tillroll.operators.ranking import bin_of_position, positions, quantile_bins
+from tillroll.session import ensure_checkpoint_dir
 
 CUSTOMER_KEYS = ["customer_id", "customer_name", "segment"]
 
@@ -82,6 +83,9 @@ def rfm_scores(metrics: DataFrame, by=CUSTOMER_KEYS, q: int = 5, on_duplicate_ed
     each ``within`` partition.
     """
     keys, parts = list(by), list(within)
+    # The metrics feed three rankings and two edge checks: compute them once.
+    ensure_checkpoint_dir(metrics.sparkSession)
+    metrics = metrics.checkpoint(eager=True)
     ranked = frequency_rank(metrics, keys, n_buckets, parts)
     if parts:
         n_freq = ranked.groupBy(*parts).agg(F.count("frequency_rank").alias("_nf"))

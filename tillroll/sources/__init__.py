@@ -4,6 +4,7 @@ from tillroll.sources.landed import (
     read_csv_exports,
     read_line_corrections,
     read_order_lines,
+    spread_small_input,
     table_path,
 )
 from tillroll.sources.sinks import write_csv, write_table
@@ -12,6 +13,7 @@ __all__ = [
     "read_csv_exports",
     "read_line_corrections",
     "read_order_lines",
+    "spread_small_input",
     "table_path",
     "write_csv",
     "write_table",
