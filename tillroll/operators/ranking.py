@@ -93,43 +93,60 @@ class DuplicateEdgesError(ValueError):
     """Quantile edges repeat, so the bins would not be well defined."""
 
 
-def _check_edges(pos: DataFrame, nstats: DataFrame, value_col: str, by: Sequence[str], q: int,
-                 mode: str) -> None:
+def _check_edges(with_n: DataFrame, value_col: str, by: Sequence[str], q: int, mode: str) -> None:
+    """Raise when two neighbouring quantile edges are equal, or a group has
+    one value. ``with_n`` holds one row per distinct value with its count
+    (``_cnt``), the count of smaller values (``_before``) and the group size
+    (``_n``)."""
     if mode == "keep":
         return
     if mode != "error":
         raise ValueError(f"on_duplicate_edges must be 'error' or 'keep', not {mode!r}")
     # With n values, edge k (of 0..q) sits at 0-based position p = (n-1)k/q.
-    # Two neighbouring edges k, k+1 are equal exactly when the sorted values
-    # at floor(p_k) and ceil(p_{k+1}) are equal.
+    # Edges k and k+1 are equal exactly when the sorted values at floor(p_k)
+    # and ceil(p_{k+1}) are equal. Each value row checks which of those
+    # positions it covers; one small aggregate per group gathers them.
     n = F.col("_n")
-    lo = [F.floor((n - 1) * k / q).cast("bigint") for k in range(q + 1)]
-    hi = [F.ceil((n - 1) * k / q).cast("bigint") for k in range(q + 1)]
-    wanted = nstats.select(
-        *by, "_n",
-        F.explode(F.array(*[F.struct(F.lit(k).alias("k"), lo[k].alias("j"), F.lit("lo").alias("side"))
-                            for k in range(q)]
-                          + [F.struct(F.lit(k).alias("k"), hi[k].alias("j"), F.lit("hi").alias("side"))
-                             for k in range(1, q + 1)])).alias("e"))
-    wanted = wanted.select(*by, "_n", "e.k", "e.j", "e.side")
-    hits = F.broadcast(wanted) if not by else wanted
-    pv = pos.select(*[F.col(c).alias(f"_p_{c}") for c in by], "_before", "_cnt", F.col(value_col).alias("_v"))
-    cond = (pv["_before"] <= hits["j"]) & (hits["j"] < pv["_before"] + pv["_cnt"])
-    for c in by:
-        cond = cond & pv[f"_p_{c}"].eqNullSafe(hits[c])
-    looked = hits.join(pv, cond, "inner").select(*by, "_n", "k", "side", "_v")
-    lo_v = looked.where(F.col("side") == "lo").select(*by, "_n", "k", F.col("_v").alias("_lo_v"))
-    hi_v = looked.where(F.col("side") == "hi").select(*by, F.col("k").alias("_k1"), F.col("_v").alias("_hi_v"))
-    pairs = null_safe_join(lo_v.withColumn("_k1", F.col("k") + 1), hi_v, [*by, "_k1"])
-    bad_pairs = pairs.where(F.col("_lo_v") == F.col("_hi_v")).select(*by)
-    bad_single = nstats.where(F.col("_n") == 1).select(*by)
-    bad = bad_single.unionByName(bad_pairs).limit(1).collect()
-    if bad:
-        where = f" for {bad[0].asDict()}" if by else ""
+
+    def covers(j):
+        return (F.col("_before") <= j) & (j < F.col("_before") + F.col("_cnt"))
+
+    v = F.col(value_col)
+    picks = []
+    for k in range(q):
+        lo = F.floor((n - 1) * k / q).cast("bigint")
+        hi = F.ceil((n - 1) * (k + 1) / q).cast("bigint")
+        picks += [F.max(F.when(covers(lo), v)).alias(f"_lo{k}"), F.max(F.when(covers(hi), v)).alias(f"_hi{k}")]
+    per_group = with_n.groupBy(*by).agg(F.max("_n").alias("_n"), *picks)
+    bad = F.col("_n") == 1
+    for k in range(q):
+        bad = bad | (F.col(f"_lo{k}") == F.col(f"_hi{k}"))
+    found = per_group.where(bad).select(*by).limit(1).collect()
+    if found:
+        where = f" for {found[0].asDict()}" if by else ""
         raise DuplicateEdgesError(
             f"quantile edges of {value_col!r} repeat{where}: the values cannot be cut into {q} bins")
 
 
+def quantile_bin_table(df: DataFrame, value_col: str, out: str, q: int = 5, by: Sequence[str] = (),
+                       reverse: bool = False, on_duplicate_edges: str = "error",
+                       n_buckets: int | None = None) -> DataFrame:
+    """One row per distinct non-null (``by``, ``value_col``) with its
+    quantile bin ``out``; see ``quantile_bins``. Ties are counted with their
+    multiplicity, so the input must hold one row per ranked item."""
+    keys = list(by)
+    vals = (df.where(F.col(value_col).isNotNull()).groupBy(*keys, value_col)
+              .agg(F.count(F.lit(1)).alias("_cnt")))
+    pos = running_before(vals, [F.col(value_col).asc()], keys, "_cnt", "_before", n_buckets)
+    nstats = pos.groupBy(*keys).agg(F.sum("_cnt").cast("bigint").alias("_n"))
+    with_n = null_safe_join(pos, nstats, keys) if keys else pos.crossJoin(F.broadcast(nstats))
+    _check_edges(with_n, value_col, keys, q, on_duplicate_edges)
+    b = _bin_expr(F.col("_before"), F.col("_n"), q)
+    if reverse:
+        b = (F.lit(q + 1) - b).cast("bigint")
+    return with_n.select(*keys, value_col, b.alias(out))
+
+
 def quantile_bins(df: DataFrame, value_col: str, out: str, q: int = 5, by: Sequence[str] = (),
                   reverse: bool = False, on_duplicate_edges: str = "error",
                   n_buckets: int | None = None) -> DataFrame:
@@ -143,18 +160,8 @@ def quantile_bins(df: DataFrame, value_col: str, out: str, q: int = 5, by: Seque
     null value gets a null bin. With ``on_duplicate_edges='error'`` the call
     raises ``DuplicateEdgesError`` when two edges are equal or ``n`` is 1.
     """
-    keys = list(by)
-    vals = (df.where(F.col(value_col).isNotNull()).groupBy(*keys, value_col)
-              .agg(F.count(F.lit(1)).alias("_cnt")))
-    pos = running_before(vals, [F.col(value_col).asc()], keys, "_cnt", "_before", n_buckets)
-    nstats = pos.groupBy(*keys).agg(F.sum("_cnt").cast("bigint").alias("_n"))
-    _check_edges(pos, nstats, value_col, keys, q, on_duplicate_edges)
-    with_n = null_safe_join(pos, nstats, keys) if keys else pos.crossJoin(F.broadcast(nstats))
-    b = _bin_expr(F.col("_before"), F.col("_n"), q)
-    if reverse:
-        b = (F.lit(q + 1) - b).cast("bigint")
-    bins = with_n.select(*keys, value_col, b.alias(out))
-    return null_safe_join(df, bins, [*keys, value_col], "left")
+    bins = quantile_bin_table(df, value_col, out, q, by, reverse, on_duplicate_edges, n_buckets)
+    return null_safe_join(df, bins, [*list(by), value_col], "left")
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], names: Sequence[str],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import money_sum, round_half_even
 from tillroll.functions.numeric import MONEY_TYPE
 from tillroll.operators.common import not_null, null_safe_join, with_scalars
-from tillroll.operators.ranking import bin_of_position, positions, quantile_bins
+from tillroll.operators.ranking import bin_of_position, positions, quantile_bin_table
 from tillroll.session import ensure_checkpoint_dir
 
 CUSTOMER_KEYS = ["customer_id", "customer_name", "segment"]
@@ -94,10 +94,22 @@ def rfm_scores(metrics: DataFrame, by=CUSTOMER_KEYS, q: int = 5, on_duplicate_ed
         ranked = with_scalars(ranked, ranked.agg(F.count("frequency_rank").alias("_nf")))
     scored = ranked.withColumn(
         "f_score", F.when(F.col("frequency_rank").isNotNull(), bin_of_position("frequency_rank", "_nf", q)))
-    scored = quantile_bins(scored, "monetary", "m_score", q, by=parts, on_duplicate_edges=on_duplicate_edges,
-                           n_buckets=n_buckets)
-    scored = quantile_bins(scored, "recency", "r_score", q, by=parts, reverse=True,
-                           on_duplicate_edges=on_duplicate_edges, n_buckets=n_buckets)
+    # Recency and monetary are binned in one pass, as two groups of one
+    # (metric, value) table, so both share one ranking and one edge check.
+    values = scored.select(*parts, F.explode(F.array(
+        F.struct(F.lit("monetary").alias("_metric"), F.col("monetary").cast("double").alias("_value")),
+        F.struct(F.lit("recency").alias("_metric"), F.col("recency").cast("double").alias("_value")),
+    )).alias("_mv")).select(*parts, "_mv._metric", "_mv._value")
+    bins = quantile_bin_table(values, "_value", "_bin", q, by=[*parts, "_metric"],
+                              on_duplicate_edges=on_duplicate_edges, n_buckets=n_buckets)
+    m_bins = bins.where(F.col("_metric") == "monetary").select(
+        *parts, F.col("_value").alias("_m_value"), F.col("_bin").alias("m_score"))
+    r_bins = bins.where(F.col("_metric") == "recency").select(
+        *parts, F.col("_value").alias("_r_value"), (F.lit(q + 1) - F.col("_bin")).cast("bigint").alias("r_score"))
+    scored = scored.withColumns({"_m_value": F.col("monetary").cast("double"),
+                                 "_r_value": F.col("recency").cast("double")})
+    scored = null_safe_join(scored, m_bins, [*parts, "_m_value"], "left")
+    scored = null_safe_join(scored, r_bins, [*parts, "_r_value"], "left").drop("_m_value", "_r_value")
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     return scored.drop("_nf", "frequency_rank").withColumns({
         "rfm_score": F.concat(r.cast("string"), f.cast("string"), m.cast("string")),
