@@ -92,3 +92,14 @@ def assert_same(spark_df, sql: str, data_dir: str, key=None, rel=1e-9, abs_=1e-6
             if first is None:
                 first = (a, b)
     assert bad == 0, f"{bad} rows differ; first: spark={first[0]} duckdb={first[1]}"
+
+
+def assert_frames_equal(got_df, want_df, rel=1e-9, abs_=1e-6):
+    """Two Spark DataFrames hold the same rows (order-insensitive)."""
+    got, want = got_df.toPandas(), want_df.toPandas()
+    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    assert len(got) == len(want), (len(got), len(want))
+    cols = list(got.columns)
+    g, w = sorted(_rows(got, cols), key=_key), sorted(_rows(want, cols), key=_key)
+    bad = [(a, b) for a, b in zip(g, w) if not all(_close(x, y, rel, abs_) for x, y in zip(a, b))]
+    assert not bad, f"{len(bad)} rows differ; first: {bad[0]}"
