@@ -42,3 +42,15 @@ def fail_when(df: DataFrame, condition: Column, message: str) -> DataFrame:
     The check is a filter, so column pruning cannot remove it.
     """
     return df.where(F.when(condition, F.raise_error(F.lit(message))).isNull())
+
+
+def left_join_keyed(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left.join(right, key, 'left')`` that keeps rows with a null key out
+    of the shuffle: they can never match, and hashing them all to one
+    partition would make the null key the hottest key of the join. They are
+    passed around the join with the right side's columns null."""
+    extra = [f for f in right.schema.fields if f.name != key]
+    keyed = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    unkeyed = left.where(F.col(key).isNull()).select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    return keyed.unionByName(unkeyed)
