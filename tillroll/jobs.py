@@ -48,8 +48,9 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean line table materialized once with a reliable checkpoint, for
-    jobs whose plan runs several eager steps (rankings, edge checks) or
-    branches over the same lines."""
+    jobs whose plan reads the lines in many branches around eager steps (the
+    enrichment joins around customer scoring). Costs one write of the table;
+    other jobs recompute the lines instead."""
     ensure_checkpoint_dir(spark)
     return clean_order_lines(spark, data_dir).checkpoint(eager=True)
 
@@ -130,40 +131,41 @@ def regional_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.rfm_metrics(shared_clean_lines(spark, data_dir))
+    return rfm.rfm_metrics(clean_order_lines(spark, data_dir))
 
 
 def frequency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    ranked = rfm.frequency_rank(rfm.rfm_metrics(shared_clean_lines(spark, data_dir)))
+    ranked = rfm.frequency_rank(rfm.rfm_metrics(clean_order_lines(spark, data_dir)))
     return ranked.select("customer_id", "customer_name", "segment", "frequency", "frequency_rank")
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = rfm.rfm_scores(rfm.rfm_metrics(shared_clean_lines(spark, data_dir)))
+    scored = rfm.rfm_scores(rfm.rfm_metrics(clean_order_lines(spark, data_dir)))
     return scored.select("customer_id", "customer_name", "segment", "recency", "frequency", "monetary",
                          "r_score", "f_score", "m_score", "rfm_score", "rfm_sum")
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = rfm.rfm_scores(rfm.rfm_metrics(shared_clean_lines(spark, data_dir)))
+    scored = rfm.rfm_scores(rfm.rfm_metrics(clean_order_lines(spark, data_dir)))
     return rfm.rfm_segments(scored).select("customer_id", "customer_name", "segment",
                                            "r_score", "f_score", "m_score", "segment_rfm")
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.customer_rfm(shared_clean_lines(spark, data_dir))
+    return rfm.customer_rfm(clean_order_lines(spark, data_dir))
 
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.rfm_segment_summary(rfm.customer_rfm(shared_clean_lines(spark, data_dir)))
+    return rfm.rfm_segment_summary(rfm.customer_rfm(clean_order_lines(spark, data_dir)))
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.segment_distribution(rfm.customer_rfm(shared_clean_lines(spark, data_dir)))
+    return rfm.segment_distribution(rfm.customer_rfm(clean_order_lines(spark, data_dir)))
 
 
 def order_value_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = summaries.order_totals(shared_clean_lines(spark, data_dir))
+    ensure_checkpoint_dir(spark)
+    totals = summaries.order_totals(clean_order_lines(spark, data_dir)).checkpoint(eager=True)
     binned = ranking.quantile_bins(totals, "order_total_sales", "value_bin")
     return binned.select("order_id", "order_total_sales", "value_bin")
 
@@ -276,7 +278,7 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.numeric_summary(shared_clean_lines(spark, data_dir), approximate=True)
+    return quality.numeric_summary(clean_order_lines(spark, data_dir), approximate=True)
 
 
 def repeated_landings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,13 +316,13 @@ def margin_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_margin_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.margin_box_stats(shared_clean_lines(spark, data_dir), approximate=True)
+    return distributions.margin_box_stats(clean_order_lines(spark, data_dir), approximate=True)
 
 
 # --- ordering and previews --------------------------------------------------
 
 def sorted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.sorted_positions(shared_clean_lines(spark, data_dir))
+    return ranking.sorted_positions(clean_order_lines(spark, data_dir))
 
 
 def monthly_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,8 +470,8 @@ def late_arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.yearly_rfm_snapshots(shared_clean_lines(spark, data_dir))
+    return rfm.yearly_rfm_snapshots(clean_order_lines(spark, data_dir))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.segment_migration(rfm.yearly_rfm_snapshots(shared_clean_lines(spark, data_dir)))
+    return rfm.segment_migration(rfm.yearly_rfm_snapshots(clean_order_lines(spark, data_dir)))
