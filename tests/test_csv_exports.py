@@ -12,7 +12,7 @@ import duckdb
 from tillroll import jobs
 from tillroll.operators import cleaning
 from tillroll.sources import csv_exports as ce
-from tillroll.sources import read_csv_exports
+from tillroll.sources import load_sales, read_csv_exports, read_sales_csv
 
 HEADERS = ["Row ID", "Order ID", "Order Date", "Ship Date", "Ship Mode", "Customer ID", "Customer Name",
            "Segment", "Country", "Region", "State", "City", "Postal Code", "Category", "Sub-Category",
@@ -114,3 +114,23 @@ def test_landed_exports_match_brute_force(spark, sf_small):
     assert sorted((r.asDict() for r in got), key=key) == sorted(want, key=key)
     mism = {(r.file_name, r.record_number) for r in jobs.csv_field_count_mismatches(spark, sf_small).collect()}
     assert mism == {(n, i) for n, i, h, rec in brute_force_records(files) if len(rec) != len(h)}
+
+
+def test_sales_csv_files_read_by_header_name(spark, tmp_path):
+    # A made-up CSV file for the test, columns out of order, an unknown
+    # column, null tokens and a Latin-1 accented city.
+    text = ("Order ID,Row ID,Extra,Customer ID,Customer Name,Segment,Order Date,Ship Date,Sales,Quantity,"
+            "Discount,Profit,City\n"
+            "SO-1,1,x,C1, Ann ,Business,1/4/2019,1/6/2019,10.5,2,0,1.25,Cit\xe9\n"
+            "SO-1,2,y,C1,Ann,Business,2/30/2019,1/6/2019,NA,n/a,,None,City\n"
+            "SO-1,2,y,C1,Ann,Business,2/30/2019,1/6/2019,NA,n/a,,None,City\n")
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "part-0.csv").write_bytes(text.encode("latin-1"))
+    raw = {r.row_id: r for r in read_sales_csv(spark, str(folder)).collect()}
+    assert raw[1].city == "Cité" and raw[1].sales == 10.5 and raw[1].quantity == 2
+    assert raw[2].sales is None and raw[2].quantity is None and raw[2].discount is None
+    assert raw[1].postal_code is None
+    clean = load_sales(spark, str(folder))
+    assert clean.count() == 2 and len(clean.columns) == 25
+    assert {r.customer_name for r in clean.collect()} == {"Ann"}

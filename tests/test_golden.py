@@ -268,3 +268,9 @@ def test_subcategory_region_matrix_fills_every_pair(spark):
            for r in summaries.subcategory_region_profit(lines).collect()}
     assert got == {("S1", ""): (5.0, 2), ("S1", "R, 1"): (0.0, 2), ("S2", ""): (0.0, 3),
                    ("S2", "R, 1"): (-1.0, 3), ("S3", ""): (0.0, 1), ("S3", "R, 1"): (0.0, 1)}
+
+
+def test_sort_rows_puts_nulls_last_both_ways(spark):
+    df = spark.createDataFrame([(1, 5.0), (2, None), (3, 7.0)], "id long, v double")
+    assert [r.id for r in ranking.sort_rows(df, ["v"]).collect()] == [1, 3, 2]
+    assert [r.id for r in ranking.sort_rows(df, ["v"], ascending=False).collect()] == [3, 1, 2]

@@ -222,3 +222,11 @@ def head_tail(df: DataFrame, order_col: str, n: int, cols: Sequence[str]) -> Dat
     h = head.select(F.lit("head").alias("end"), F.row_number().over(wh).cast("bigint").alias("position"), *cols)
     t = tail.select(F.lit("tail").alias("end"), F.row_number().over(wt).cast("bigint").alias("position"), *cols)
     return h.unionByName(t)
+
+
+def sort_rows(df: DataFrame, by: Sequence[str], ascending: bool | Sequence[bool] = True) -> DataFrame:
+    """Order rows by ``by`` with nulls last in either direction. A global
+    sort: Spark range-partitions the rows, so no task holds them all."""
+    flags = [ascending] * len(by) if isinstance(ascending, bool) else list(ascending)
+    keys = [F.col(c).asc_nulls_last() if up else F.col(c).desc_nulls_last() for c, up in zip(by, flags)]
+    return df.orderBy(*keys)

@@ -7,9 +7,12 @@ from tillroll.sources.landed import (
     spread_small_input,
     table_path,
 )
+from tillroll.sources.csv_files import load_sales, read_sales_csv
 from tillroll.sources.sinks import write_csv, write_table
 
 __all__ = [
+    "load_sales",
+    "read_sales_csv",
     "read_csv_exports",
     "read_line_corrections",
     "read_order_lines",
