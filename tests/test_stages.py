@@ -59,3 +59,11 @@ def test_single_stages_match_their_queries(spark, sf_small, tmp_path):
     assert counts["customer_rfm"] == rfm.customer_rfm(lines).count()
     assert counts["cohort_retention"] == lines.where("customer_id IS NOT NULL AND order_month IS NOT NULL") \
         .groupBy("customer_id").agg(F.min("order_month").alias("c")).select("c").distinct().count()
+
+
+def test_pipeline_runs_chosen_stages_only(spark, sf_small, tmp_path):
+    lines = jobs.clean_order_lines(spark, sf_small)
+    got = {r.table_name for r in plans.run_all_stages(lines, str(tmp_path / "p"), stages=("explore",)).collect()}
+    assert got == {"monthly_sales", "category_summary", "region_summary"}
+    with pytest.raises(ValueError):
+        plans.run_all_stages(lines, str(tmp_path / "q"), stages=("nope",))

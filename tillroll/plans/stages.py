@@ -118,19 +118,33 @@ def dashboard_stage(lines: DataFrame, out_dir: str, customer_table: DataFrame |
     return _summary(_spark(lines), [("dashboard_data", n)])
 
 
-def run_all_stages(lines: DataFrame, out_dir: str, fmt: str = "csv") -> DataFrame:
-    """Clean lines once, then run the four stages on that copy, sharing the
-    month and customer tables; returns the ten written tables' row counts."""
+def run_all_stages(lines: DataFrame, out_dir: str, fmt: str = "csv",
+                   stages: tuple[str, ...] = ("explore", "features", "customers", "export")) -> DataFrame:
+    """Clean lines once, then run the chosen stages on that copy, sharing the
+    month and customer tables; returns the written tables' row counts (ten
+    tables when all four stages run)."""
+    unknown = set(stages) - set(STAGE_TABLES)
+    if unknown:
+        raise ValueError(f"unknown stages: {sorted(unknown)}")
+    spark = _spark(lines)
     shared = materialize_lines(lines, f"{out_dir}/_clean_lines")
-    parts = [explore_stage(shared, out_dir, fmt)]
-    check_months(shared)
-    ensure_checkpoint_dir(_spark(lines))
-    monthly = trends.monthly_features(shared).checkpoint(eager=True)
-    table = rfm.customer_rfm(shared).checkpoint(eager=True)
-    parts.append(feature_stage(shared, out_dir, fmt, monthly))
-    parts.append(customer_stage(shared, out_dir, fmt, table))
-    parts.append(dashboard_stage(shared, out_dir, table, monthly))
-    out = parts[0]
-    for p in parts[1:]:
+    ensure_checkpoint_dir(spark)
+    parts = []
+    if "explore" in stages:
+        parts.append(explore_stage(shared, out_dir, fmt))
+    monthly = table = None
+    if "features" in stages or "export" in stages:
+        check_months(shared)
+        monthly = trends.monthly_features(shared).checkpoint(eager=True)
+    if "customers" in stages or "export" in stages:
+        table = rfm.customer_rfm(shared).checkpoint(eager=True)
+    if "features" in stages:
+        parts.append(feature_stage(shared, out_dir, fmt, monthly))
+    if "customers" in stages:
+        parts.append(customer_stage(shared, out_dir, fmt, table))
+    if "export" in stages:
+        parts.append(dashboard_stage(shared, out_dir, table, monthly))
+    out = _summary(spark, [])
+    for p in parts:
         out = out.unionByName(p)
     return out
