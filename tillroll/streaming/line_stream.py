@@ -123,9 +123,14 @@ class LineStream:
             empty.write.mode("ignore").partitionBy(*self._partitions(name)).parquet(self.path(name))
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(*self._partitions(name)).parquet(self.path(name)))
+        # Rebalancing on the partition columns lets adaptive execution size
+        # the write tasks per partition value (splitting a heavy month,
+        # merging light ones), instead of every task writing a small file
+        # into every month it happens to hold.
+        parts = [p for p in self._partitions(name) if p != "batch_id"]
+        out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", *parts)
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*self._partitions(name)).parquet(self.path(name)))
 
     # --- one micro-batch ---------------------------------------------------
 
