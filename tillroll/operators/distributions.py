@@ -32,8 +32,16 @@ def margin_histogram(lines: DataFrame, bins: int = 60, lo: float = -1.0, hi: flo
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo"),
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"))
     stats = stats.withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    idx = F.least(F.lit(bins).cast("bigint"),
-                  (F.floor((F.col("x") - F.col("_lo")) / F.col("_w")) + 1).cast("bigint"))
+    # First guess from the scaled offset, then moved by one where floating
+    # point put a value on the wrong side of the reported edges, so that bin
+    # k holds exactly the values in [bin_start, bin_end).
+    guess = F.least(F.lit(bins).cast("bigint"),
+                    (F.floor((F.col("x") - F.col("_lo")) / F.col("_w")) + 1).cast("bigint"))
+    start = F.col("_lo") + (guess - 1) * F.col("_w")
+    end = F.col("_lo") + guess * F.col("_w")
+    idx = (F.when((F.col("x") < start) & (guess > 1), guess - 1)
+            .when((F.col("x") >= end) & (guess < bins), guess + 1)
+            .otherwise(guess))
     counts = with_scalars(x, stats).groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("lines"))
     grid = stats.where(F.col("_lo").isNotNull()).select(
         F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(bins).cast("bigint"))).alias("bin"), "_lo", "_w")
@@ -50,7 +58,7 @@ def _density_stats(x: DataFrame, bins: int) -> DataFrame:
     s = s.where((F.col("_n") >= 2) & (F.col("_s") > 0))
     return s.withColumns({
         "_h": F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)),
-        "_scale": F.col("_n") * (F.col("_mx") - F.col("_mn")) / bins,
+        "_bins": F.lit(float(bins)),
     })
 
 
@@ -71,7 +79,8 @@ def _kernel_sum(weighted: DataFrame, stats: DataFrame, grid: int) -> DataFrame:
     return out.select(F.col("point").cast("bigint").alias("point"),
                       _grid_value(F.col("point"), grid).alias("grid_value"),
                       density.alias("density"),
-                      (density * F.col("_scale")).alias("scaled_density"))
+                      (density * F.col("_n") * (F.col("_mx") - F.col("_mn")) / F.col("_bins"))
+                      .alias("scaled_density"))
 
 
 def margin_density(lines: DataFrame, grid: int = 200, bins: int = 60, lo: float = -1.0,

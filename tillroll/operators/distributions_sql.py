@@ -12,7 +12,10 @@ st AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
 
 MARGIN_HISTOGRAM_SQL = _X + """,
 w AS (SELECT lo, (hi - lo) / 60 AS w FROM st WHERE lo IS NOT NULL),
-c AS (SELECT least(60, floor((x - lo) / w) + 1)::BIGINT AS bin, count(*)::BIGINT AS lines FROM x, w GROUP BY 1),
+g0 AS (SELECT x, lo, w, least(60, floor((x - lo) / w) + 1)::BIGINT AS k FROM x, w),
+c AS (SELECT CASE WHEN x < lo + (k - 1) * w AND k > 1 THEN k - 1
+                  WHEN x >= lo + k * w AND k < 60 THEN k + 1 ELSE k END AS bin,
+             count(*)::BIGINT AS lines FROM g0 GROUP BY 1),
 g AS (SELECT unnest(range(1, 61))::BIGINT AS bin, lo, w FROM w)
 SELECT g.bin, lo + (g.bin - 1) * w AS bin_start, lo + g.bin * w AS bin_end, coalesce(c.lines, 0)::BIGINT AS lines
 FROM g LEFT JOIN c USING (bin)
