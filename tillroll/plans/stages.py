@@ -2,18 +2,22 @@
 
 Each stage writes its tables under ``out_dir/<table>`` (replacing earlier
 output, so a re-run never appends) and returns one row per written table
-with its row count. Each table is materialized once with a reliable
-checkpoint, then counted and written from that copy, so an executor lost
-mid-stage costs a task retry, not a recomputation of the whole lineage.
+with its row count, observed during the write itself. Tables that feed
+several writes (month features, the customer table, cohort counts) are
+materialized once with a reliable checkpoint, so an executor lost mid-stage
+costs a task retry, not a recomputation of the whole lineage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import cohorts, enrich, quality, rfm, summaries, trends
 from tillroll.session import ensure_checkpoint_dir
-from tillroll.sources import write_csv, write_table
+from tillroll.sources import write_table
 
 STAGE_TABLES: dict[str, list[str]] = {
     "explore": ["monthly_sales", "category_summary", "region_summary"],
@@ -31,12 +35,18 @@ def _summary(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def _write_counted(df: DataFrame, path: str, fmt: str) -> tuple[DataFrame, int]:
+def _write_counted(df: DataFrame, path: str, fmt: str) -> int:
+    """Write ``df`` and return how many rows were written, counted by an
+    observation during the write itself (no second pass over the data)."""
+    obs = Observation(f"rows_{uuid.uuid4().hex}")
+    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, fmt)
+    return int(obs.get["rows"])
+
+
+def _kept(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of a table that feeds several writes."""
     ensure_checkpoint_dir(_spark(df))
-    kept = df.checkpoint(eager=True)
-    n = kept.count()
-    write_table(kept, path, fmt)
-    return kept, n
+    return df.checkpoint(eager=True)
 
 
 def materialize_lines(lines: DataFrame, path: str) -> DataFrame:
@@ -63,8 +73,7 @@ def explore_stage(lines: DataFrame, out_dir: str, fmt: str = "csv") -> DataFrame
     for name, table in [("monthly_sales", summaries.monthly_sales(lines)),
                         ("category_summary", summaries.category_summary(lines)),
                         ("region_summary", summaries.region_summary(lines))]:
-        _, n = _write_counted(table, f"{out_dir}/{name}", fmt)
-        counts.append((name, n))
+        counts.append((name, _write_counted(table, f"{out_dir}/{name}", fmt)))
     for name, table in quality_report(lines).items():
         write_table(table, f"{out_dir}/quality_report/{name}", fmt)
     return _summary(_spark(lines), counts)
@@ -84,9 +93,9 @@ def feature_stage(lines: DataFrame, out_dir: str, fmt: str = "csv",
     """Write orders_enriched and monthly_features; fails before writing
     either when a month is missing."""
     check_months(lines)
-    monthly = monthly if monthly is not None else trends.monthly_features(lines)
-    monthly, n_months = _write_counted(monthly, f"{out_dir}/monthly_features", fmt)
-    _, n_lines = _write_counted(enrich.orders_enriched(lines, monthly), f"{out_dir}/orders_enriched", fmt)
+    monthly = monthly if monthly is not None else _kept(trends.monthly_features(lines))
+    n_months = _write_counted(monthly, f"{out_dir}/monthly_features", fmt)
+    n_lines = _write_counted(enrich.orders_enriched(lines, monthly), f"{out_dir}/orders_enriched", fmt)
     return _summary(_spark(lines), [("orders_enriched", n_lines), ("monthly_features", n_months)])
 
 
@@ -95,11 +104,12 @@ def customer_stage(lines: DataFrame, out_dir: str, fmt: str = "csv",
     """Write customer_rfm, rfm_segment_summary, cohort_counts and the wide
     cohort_retention matrix; report segment counts and the month-1
     retention under ``out_dir/customer_report``."""
-    table = customer_table if customer_table is not None else rfm.customer_rfm(lines)
-    table, n_rfm = _write_counted(table, f"{out_dir}/customer_rfm", fmt)
-    _, n_summary = _write_counted(rfm.rfm_segment_summary(table), f"{out_dir}/rfm_segment_summary", fmt)
-    counts, n_counts = _write_counted(cohorts.cohort_counts(lines), f"{out_dir}/cohort_counts", fmt)
-    _, n_cohorts = _write_counted(cohorts.cohort_retention_matrix(counts), f"{out_dir}/cohort_retention", fmt)
+    table = customer_table if customer_table is not None else _kept(rfm.customer_rfm(lines))
+    n_rfm = _write_counted(table, f"{out_dir}/customer_rfm", fmt)
+    n_summary = _write_counted(rfm.rfm_segment_summary(table), f"{out_dir}/rfm_segment_summary", fmt)
+    counts = _kept(cohorts.cohort_counts(lines))
+    n_counts = _write_counted(counts, f"{out_dir}/cohort_counts", fmt)
+    n_cohorts = _write_counted(cohorts.cohort_retention_matrix(counts), f"{out_dir}/cohort_retention", fmt)
     write_table(rfm.segment_distribution(table), f"{out_dir}/customer_report/segment_distribution", fmt)
     write_table(cohorts.retention_kpi(counts), f"{out_dir}/customer_report/retention_kpi", fmt)
     return _summary(_spark(lines), [("customer_rfm", n_rfm), ("rfm_segment_summary", n_summary),
@@ -111,10 +121,7 @@ def dashboard_stage(lines: DataFrame, out_dir: str, customer_table: DataFrame |
     """Write the flat dashboard extract as CSV with a header
     (``out_dir/dashboard_data``)."""
     extract = enrich.dashboard_extract(lines, customer_table, monthly)
-    ensure_checkpoint_dir(_spark(lines))
-    kept = extract.checkpoint(eager=True)
-    n = kept.count()
-    write_csv(kept, f"{out_dir}/dashboard_data")
+    n = _write_counted(extract, f"{out_dir}/dashboard_data", "csv")
     return _summary(_spark(lines), [("dashboard_data", n)])
 
 
