@@ -96,3 +96,29 @@ def test_clean_batch_matches_clean_lines(spark, sf_small):
     landed = read_order_lines(spark, sf_small)
     got = LineStream.clean_batch(landed).drop("first_ingested_at")
     assert_frames_equal(got.select(*cleaning.clean_lines(landed).columns), cleaning.clean_lines(landed))
+
+
+def test_compaction_keeps_results_and_later_batches_add_on(spark, sf_small, tmp_path):
+    staging, landing = tmp_path / "staging", tmp_path / "landing"
+    staging.mkdir()
+    landing.mkdir()
+    files = _split_by_arrival(os.path.join(sf_small, "order_lines.parquet"), str(staging), 3)
+    root = str(tmp_path / "state")
+    for f in files[:2]:
+        os.link(f, landing / os.path.basename(f))
+    stream = LineStream(spark, root)
+    stream.run(landed_stream(spark, str(landing), max_files_per_trigger=1))
+    before = {n: getattr(stream, n)() for n in ("monthly_sales", "order_totals", "rfm_metrics", "cohort_counts")}
+    frozen = {n: df.collect() for n, df in before.items()}
+    upto = stream.compact()
+    assert upto is not None
+    for n, rows in frozen.items():
+        assert_frames_equal(getattr(stream, n)(), spark.createDataFrame(rows, before[n].schema))
+    os.link(files[2], landing / os.path.basename(files[2]))
+    LineStream(spark, root).run(landed_stream(spark, str(landing), max_files_per_trigger=1))
+    lines = jobs.clean_order_lines(spark, sf_small)
+    assert_frames_equal(stream.monthly_sales(), summaries.monthly_sales(lines))
+    assert_frames_equal(stream.rfm_metrics(), rfm.rfm_metrics(lines))
+    assert stream.compact() > upto
+    assert_frames_equal(stream.order_totals(), summaries.order_totals(lines))
+    assert_frames_equal(stream.cohort_counts(), cohorts.cohort_counts(lines))

@@ -51,6 +51,26 @@ def _money(c: str):
     return F.coalesce(F.sum(F.col(c).try_cast(MONEY_TYPE)), F.lit(0).cast(MONEY_TYPE))
 
 
+def _money_sum(c: str):
+    return F.sum(c).cast(MONEY_TYPE).alias(c)
+
+
+# How each partial table folds many batches into one: sums add, dates take
+# their extreme, and distinct pairs stay distinct.
+_MERGES = {
+    "monthly_partials": lambda df: df.groupBy("order_month").agg(_money_sum("sales"), _money_sum("profit")),
+    "month_orders": lambda df: df.select("order_month", "order_id").distinct(),
+    "order_partials": lambda df: df.groupBy("order_id").agg(
+        _money_sum("sales"), _money_sum("profit"), F.sum("lines").cast("bigint").alias("lines")),
+    "customer_partials": lambda df: df.groupBy(*RFM_KEYS).agg(
+        F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase"),
+        _money_sum("sales"), _money_sum("profit")),
+    "customer_orders": lambda df: df.select(*RFM_KEYS, "order_id").distinct(),
+    "last_order_date": lambda df: df.agg(F.max("last_order_date").alias("last_order_date")),
+    "customer_months": lambda df: df.select("customer_id", "order_month").distinct(),
+}
+
+
 class LineStream:
     """A continuously loaded clean line table under ``root`` and the
     aggregates chosen in ``aggregates`` (see ``AGGREGATES``)."""
@@ -114,13 +134,59 @@ class LineStream:
         return ["order_month", "batch_id"] if name == "lines" else ["batch_id"]
 
     def read(self, name: str) -> DataFrame:
-        """A stored table of this stream (empty before the first batch)."""
-        return self.spark.read.schema(self._schema(name)).parquet(self.path(name))
+        """A stored table of this stream (empty before the first batch).
+
+        Partial tables are read as their latest compacted version plus the
+        partials of later batches (see ``compact``)."""
+        table = self.spark.read.schema(self._schema(name)).parquet(self.path(name))
+        upto = self._compacted_upto(name) if name in _MERGES else None
+        if upto is None:
+            return table
+        base = self.spark.read.schema(self._schema(name)).parquet(self._compacted_path(name, upto))
+        return base.unionByName(table.where(F.col("batch_id") > upto))
+
+    # --- compaction ----------------------------------------------------------
+
+    def _compacted_path(self, name: str, upto: int) -> str:
+        # A folder starting with '_' is skipped when Spark lists the table.
+        return f"{self.path(name)}/_compacted/upto={upto}"
+
+    def _compacted_upto(self, name: str) -> int | None:
+        log = self.spark.read.schema("table_name string, upto bigint").parquet(self.path("_compactions"))
+        row = log.where(F.col("table_name") == name).agg(F.max("upto")).first()
+        return None if row is None or row[0] is None else int(row[0])
+
+    def compact(self) -> int | None:
+        """Merge every partial table's batches up to the latest one into a new
+        compacted version, so results read one version plus newer batches
+        instead of one partition per batch. Earlier files are left in place;
+        a new version is recorded in an append-only log. Returns the batch id
+        compacted up to, or None before the first batch."""
+        self._init_tables()
+        upto = self.spark.read.schema(self._schema("lines")).parquet(self.path("lines")) \
+            .agg(F.max("batch_id")).first()[0]
+        if upto is None:
+            return None
+        done = []
+        for name in self._tables():
+            if name not in _MERGES:
+                continue
+            current = self.read(name).where(F.col("batch_id") <= upto)
+            merged = _MERGES[name](current).withColumn("batch_id", F.lit(upto).cast("bigint"))
+            merged.select(*[f.name for f in self.spark.createDataFrame([], self._schema(name)).schema.fields]) \
+                .write.mode("overwrite").parquet(self._compacted_path(name, upto))
+            done.append((name, int(upto)))
+        if done:
+            self.spark.createDataFrame(done, "table_name string, upto bigint").write.mode("append") \
+                .parquet(self.path("_compactions"))
+        return int(upto)
 
     def _init_tables(self) -> None:
         for name in self._tables():
             empty = self.spark.createDataFrame([], self._schema(name))
             empty.write.mode("ignore").partitionBy(*self._partitions(name)).parquet(self.path(name))
+        self.spark.createDataFrame([], "table_name string, upto bigint").write.mode("ignore") \
+            .parquet(self.path("_compactions"))
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         # Rebalancing on the partition columns lets adaptive execution size
