@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from lines import clean_rows, landed_rows, six_lines
 from tillroll.functions import parse_us_date, round_half_even, strip_white_space

@@ -12,8 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
+from tillroll import plans
 from tillroll.functions import clip, parse_us_date, round_half_even, safe_ratio, strip_white_space
 from tillroll.operators import (
     cleaning,
@@ -27,17 +26,17 @@ from tillroll.operators import (
     summaries,
     trends,
 )
-from tillroll import plans
 from tillroll.schema import TEXT_COLUMNS
 from tillroll.session import ensure_checkpoint_dir, new_run_dir
 from tillroll.sources import (
+    csv_exports,
     read_csv_exports,
     read_line_corrections,
     read_order_lines,
     spread_small_input,
+    table_path,
     write_csv,
 )
-from tillroll.sources import csv_exports, table_path
 from tillroll.streaming import LineStream, landed_stream
 
 
