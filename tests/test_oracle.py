@@ -87,6 +87,7 @@ CASES = {
     "apply_line_corrections": (jobs.apply_line_corrections, corrections_sql.APPLY_LINE_CORRECTIONS_SQL),
     "corrected_monthly_sales": (jobs.corrected_monthly_sales, corrections_sql.CORRECTED_MONTHLY_SALES_SQL),
     "orphan_corrections": (jobs.orphan_corrections, corrections_sql.ORPHAN_CORRECTIONS_SQL),
+    "restatement_audit": (jobs.restatement_audit, corrections_sql.RESTATEMENT_AUDIT_SQL),
     "incremental_line_load": (jobs.incremental_line_load, cleaning_sql.LOAD_CLEAN_LINES_SQL),
     "streaming_monthly_sales": (jobs.streaming_monthly_sales, summaries_sql.MONTHLY_SALES_SQL),
     "streaming_order_totals": (jobs.streaming_order_totals, summaries_sql.ORDER_TOTALS_SQL),

@@ -383,6 +383,13 @@ def corrected_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.monthly_sales(apply_line_corrections(spark, data_dir))
 
 
+def restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean line a restatement deletes or changes, with its measures
+    before and after the merge."""
+    return corrections.restatement_audit(clean_order_lines(spark, data_dir),
+                                         read_line_corrections(spark, data_dir))
+
+
 def orphan_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.orphan_corrections(read_line_corrections(spark, data_dir),
                                           read_order_lines(spark, data_dir))

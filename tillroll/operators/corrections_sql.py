@@ -13,6 +13,7 @@ counted AS (SELECT * FROM corr WHERE kind IN ('update', 'delete')),
 latest AS (
   SELECT row_id,
          arg_max(kind, (changed_at, correction_id)) AS kind,
+         count(*)::BIGINT AS corrections, max(changed_at) AS last_changed_at,
          arg_max(sales, (changed_at, correction_id)) FILTER (WHERE sales IS NOT NULL) AS new_sales,
          arg_max(quantity, (changed_at, correction_id)) FILTER (WHERE quantity IS NOT NULL) AS new_quantity,
          arg_max(discount, (changed_at, correction_id)) FILTER (WHERE discount IS NOT NULL) AS new_discount,
@@ -45,3 +46,15 @@ ORPHAN_CORRECTIONS_SQL = """
 SELECT correction_id, row_id, changed_at, change_type FROM (SELECT DISTINCT * FROM line_corrections)
 WHERE row_id NOT IN (SELECT DISTINCT row_id FROM order_lines)
 """
+
+RESTATEMENT_AUDIT_SQL = _CORRECTED + """
+SELECT c.row_id, c.order_id, l.kind AS action, l.corrections, l.last_changed_at,
+       c.sales AS sales_before, CASE WHEN l.kind <> 'delete' THEN coalesce(l.new_sales, c.sales) END AS sales_after,
+       c.quantity AS quantity_before,
+       CASE WHEN l.kind <> 'delete' THEN coalesce(l.new_quantity, c.quantity) END AS quantity_after,
+       c.discount AS discount_before,
+       CASE WHEN l.kind <> 'delete' THEN coalesce(l.new_discount, c.discount) END AS discount_after,
+       c.profit AS profit_before,
+       CASE WHEN l.kind <> 'delete' THEN coalesce(l.new_profit, c.profit) END AS profit_after
+FROM clean c JOIN latest l ON c.row_id = l.row_id
+"""
