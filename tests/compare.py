@@ -28,6 +28,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            # pandas turns integer columns holding nulls into floats
+            return int(v)
         return v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:

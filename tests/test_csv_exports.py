@@ -134,3 +134,23 @@ def test_sales_csv_files_read_by_header_name(spark, tmp_path):
     clean = load_sales(spark, str(folder))
     assert clean.count() == 2 and len(clean.columns) == 25
     assert {r.customer_name for r in clean.collect()} == {"Ann"}
+
+
+def test_clean_export_lines_match_brute_force_cleaning(spark, sf_small, tmp_path):
+    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from compare import assert_same
+    from tillroll.operators.cleaning_sql import CLEAN_LINES_SQL
+
+    path = os.path.join(sf_small, "csv_exports.parquet")
+    files = [(n, bytes(c)) for n, c in duckdb.execute(
+        f"SELECT file_name, content FROM read_parquet('{path}')").fetchall()]
+    text = pa.string()
+    schema = pa.schema([("row_id", pa.int64())] + [(c, text) for c in ce.BUSINESS_COLUMNS[1:17]]
+                       + [("sales", pa.float64()), ("quantity", pa.int64()), ("discount", pa.float64()),
+                          ("profit", pa.float64())])
+    table = pa.Table.from_pandas(pd.DataFrame(brute_force_lines(files)), schema=schema, preserve_index=False)
+    pq.write_table(table, str(tmp_path / "order_lines.parquet"))
+    assert_same(jobs.csv_export_lines(spark, sf_small), CLEAN_LINES_SQL, str(tmp_path))
