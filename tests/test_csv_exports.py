@@ -154,3 +154,39 @@ def test_clean_export_lines_match_brute_force_cleaning(spark, sf_small, tmp_path
     table = pa.Table.from_pandas(pd.DataFrame(brute_force_lines(files)), schema=schema, preserve_index=False)
     pq.write_table(table, str(tmp_path / "order_lines.parquet"))
     assert_same(jobs.csv_export_lines(spark, sf_small), CLEAN_LINES_SQL, str(tmp_path))
+
+
+def test_csv_export_quarantine_matches_brute_force(spark, sf_small):
+    path = os.path.join(sf_small, "csv_exports.parquet")
+    files = [(n, bytes(c)) for n, c in duckdb.execute(
+        f"SELECT file_name, content FROM read_parquet('{path}')").fetchall()]
+    date = re.compile(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
+    ws = "".join(chr(c) for c in list(range(0x09, 0x0E)) + [0x20, 0x85, 0xA0, 0x1680] + list(range(0x2000, 0x200B))
+                 + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000] + list(range(0x1C, 0x20)))
+
+    def parses(t):
+        if t is None or not date.match(t):
+            return False
+        m, d, y = (int(x) for x in t.split("/"))
+        try:
+            import datetime as dt
+            dt.date(y, m, d)
+            return True
+        except ValueError:
+            return False
+
+    want = []
+    for (name, number, header, rec), line in zip(brute_force_records(files), brute_force_lines(files)):
+        if not parses(line["order_date"]):
+            reason = "bad_order_date"
+        elif (line["order_id"] or "").strip(ws) == "":
+            reason = "missing_order_id"
+        elif (line["customer_id"] or "").strip(ws) == "":
+            reason = "missing_customer_id"
+        else:
+            continue
+        want.append((name, number, line["row_id"], reason))
+    got = [(r.file_name, r.record_number, r.row_id, r.reason)
+           for r in jobs.csv_export_quarantine(spark, sf_small).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert want

@@ -401,6 +401,11 @@ def csv_field_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_exports.csv_field_count_mismatches(read_csv_exports(spark, data_dir))
 
 
+def csv_export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy CSV records that fail the date, order id or customer id checks."""
+    return csv_exports.csv_export_quarantine(read_csv_exports(spark, data_dir))
+
+
 def csv_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines from the legacy CSV exports (lazy, not written)."""
     return cleaning.clean_lines(csv_exports.parse_csv_exports(read_csv_exports(spark, data_dir)))

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.schema import BUSINESS_COLUMNS, CSV_HEADER_NAMES
 from tillroll.functions import strip_white_space
+from tillroll.operators.quality import bad_line_reason
+from tillroll.schema import BUSINESS_COLUMNS, CSV_HEADER_NAMES
 
 # Field texts read as missing values: the tokens pandas treats as NA by default.
 NULL_TOKENS: list[str] = [
@@ -74,13 +75,14 @@ def _field_array(record, width: int):
     return F.array(*[parsed.getField(f"f{i}") for i in range(width)])
 
 
-def parse_csv_exports(exports: DataFrame, width: int | None = None) -> DataFrame:
+def parse_csv_exports(exports: DataFrame, width: int | None = None, keep_source: bool = False) -> DataFrame:
     """The 21 business columns of every data record, bound by header name.
 
     Missing-value tokens become null; ``row_id`` and ``quantity`` must be
     integers and ``sales``, ``discount`` and ``profit`` decimals, other text
     gives null. Dates stay text. ``width`` bounds the fields per record; by
-    default it is found with one small aggregate.
+    default it is found with one small aggregate. ``keep_source`` adds each
+    record's ``file_name`` and ``record_number`` in front.
     """
     recs = csv_records(exports)
     if width is None:
@@ -102,4 +104,14 @@ def parse_csv_exports(exports: DataFrame, width: int | None = None) -> DataFrame
         else:
             value = raw
         cols.append(value.alias(col))
-    return data.select(*cols)
+    source = ["file_name", "record_number"] if keep_source else []
+    return data.select(*source, *cols)
+
+
+def csv_export_quarantine(exports: DataFrame) -> DataFrame:
+    """Data records of the exports that cannot feed the monthly, order or
+    customer tables, with the first failing reason ('bad_order_date',
+    'missing_order_id', 'missing_customer_id'), as for landed lines."""
+    parsed = parse_csv_exports(exports, keep_source=True)
+    return (parsed.select("file_name", "record_number", "row_id", bad_line_reason().alias("reason"))
+                  .where(F.col("reason").isNotNull()))
