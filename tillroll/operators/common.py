@@ -19,9 +19,13 @@ def not_null(*cols: str) -> Column:
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row global aggregate to every row.
 
-    ``one_row`` must be a global aggregate (``DataFrame.agg`` without keys),
-    so it has exactly one row and the broadcast costs one row per executor.
+    ``one_row`` must be a global aggregate (``DataFrame.agg`` without keys)
+    or a filter of one. A single value becomes a scalar subquery, computed
+    once per query; several values ride on a broadcast of the one row (a
+    filtered-out row then removes every row of ``df``).
     """
+    if len(one_row.columns) == 1:
+        return df.withColumn(one_row.columns[0], one_row.scalar())
     return df.crossJoin(F.broadcast(one_row))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import month_number, utc_date, utc_micros_of_date
 from tillroll.functions.numeric import MONEY_TYPE
 from tillroll.operators import cleaning
-from tillroll.operators.common import not_null
+from tillroll.operators.common import not_null, with_scalars
 from tillroll.schema import BUSINESS_COLUMNS, CLEAN_COLUMNS, LANDED_SCHEMA
 
 AGGREGATES = ("monthly", "orders", "customers", "cohorts", "late")
@@ -301,7 +301,7 @@ class LineStream:
             F.sum("sales").cast("double").alias("monetary"), F.sum("profit").cast("double").alias("total_profit"))
         f = self.read("customer_orders").groupBy(*RFM_KEYS).agg(F.count_distinct("order_id").alias("frequency"))
         snap = self.read("last_order_date").agg(F.date_add(F.max("last_order_date"), 1).alias("_snapshot"))
-        out = g.join(f, RFM_KEYS, "left").crossJoin(F.broadcast(snap))
+        out = with_scalars(g.join(f, RFM_KEYS, "left"), snap)
         return out.select(*RFM_KEYS, F.datediff("_snapshot", "last_purchase").cast("bigint").alias("recency"),
                           F.coalesce("frequency", F.lit(0)).cast("bigint").alias("frequency"), "monetary",
                           "first_purchase", "last_purchase", "total_profit")
