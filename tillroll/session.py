@@ -5,8 +5,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
 # Settings the operators are designed for. AQE turns sort-merge joins into
 # broadcast joins when a side proves small at run time, splits skewed join
 # partitions (a hot customer holding a large share of all lines), and
@@ -21,9 +24,16 @@ RECOMMENDED_CONF: dict[str, str] = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "tillroll", **conf: str) -> SparkSession:
-    """A session with the recommended settings, for local runs and tests."""
+    """A session with the recommended settings, for local runs and tests.
+
+    A local session without ``spark.checkpoint.dir`` gets a fresh temporary
+    folder; on a cluster the setting must name shared storage.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     merged = {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}
+    if master.startswith("local") and CHECKPOINT_DIR not in merged:
+        preset = SparkConf().get(CHECKPOINT_DIR, None)
+        merged[CHECKPOINT_DIR] = preset or tempfile.mkdtemp(prefix="tillroll-")
     for key, value in merged.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -33,7 +43,8 @@ def build_session(master: str = "local[*]", app_name: str = "tillroll", **conf:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.sparkContext.master
+    return master.startswith("local") and not master.startswith("local-cluster")
 
 
 def work_root(spark: SparkSession) -> str:
@@ -42,21 +53,23 @@ def work_root(spark: SparkSession) -> str:
     On a cluster the setting must name storage every executor can reach. Only
     a local session without the setting gets a fresh temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="tillroll-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``DataFrame.checkpoint`` at the shared work folder if unset."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(work_root(spark) + "/rdd-checkpoints")
+        root = work_root(spark)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root + "/rdd-checkpoints")
     return sc.getCheckpointDir()
 
 
