@@ -87,7 +87,9 @@ def build_graph(x: np.ndarray, beam: int = 48, slack: float = 1.2) -> np.ndarray
         near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
         links = prune(x, nodes, near, slack)
         graph[nodes, :DEGREE], degree[nodes] = links, (links >= 0).sum(axis=1)
-        source, target = np.repeat(nodes, DEGREE)[links.ravel() >= 0], links.ravel()[links.ravel() >= 0]
+        source, target = np.repeat(nodes, DEGREE), links.ravel()
+        new = (target >= 0) & ~(graph[target] == source[:, None]).any(axis=1)
+        source, target = source[new], target[new]
         while len(target):
             by = np.argsort(target, kind="stable")
             source, target = source[by], target[by]
