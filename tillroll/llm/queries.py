@@ -12,6 +12,7 @@ from tillroll.llm.line_quality import fit_quality, quality_score
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.near_dedup import near_duplicates
 from tillroll.llm.page_text import main_text
+from tillroll.llm.repeated_passages import drop_repeated_passages
 from tillroll.llm.url_rules import judge_urls
 from tillroll.llm.vector_search import nearest_vectors
 
@@ -77,3 +78,9 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth vector."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the bytes and runs removed because they recur anywhere, and
+    the digest of what stays."""
+    return drop_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("kept")
