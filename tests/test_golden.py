@@ -265,8 +265,8 @@ def test_subcategory_region_matrix_fills_every_pair(spark):
     ])
     got = {(r.sub_category, r.region): (r.profit, r.row_position)
            for r in summaries.subcategory_region_profit(lines).collect()}
-    assert got == {("S1", ""): (5.0, 2), ("S1", "R, 1"): (0.0, 2), ("S2", ""): (0.0, 3),
-                   ("S2", "R, 1"): (-1.0, 3), ("S3", ""): (0.0, 1), ("S3", "R, 1"): (0.0, 1)}
+    assert got == {("S1", ""): (5.0, 1), ("S1", "R, 1"): (0.0, 1), ("S2", ""): (0.0, 3),
+                   ("S2", "R, 1"): (-1.0, 3), ("S3", ""): (0.0, 2), ("S3", "R, 1"): (0.0, 2)}
 
 
 def test_sort_rows_puts_nulls_last_both_ways(spark):

@@ -1,11 +1,13 @@
-"""Property tests: quantile bins against pandas, and independence from
+"""Property tests: quantile bins against exact fractions, and independence from
 partitioning and bucket counts."""
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import pandas as pd
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from lines import clean_rows
@@ -15,20 +17,28 @@ from tillroll.operators.ranking import DuplicateEdgesError
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
 
-def qcut_bins(values):
-    """pandas' right-closed quintile bins, or None when its edges repeat."""
-    try:
-        return list(pd.qcut(pd.Series(values, dtype="float64"), 5, labels=[1, 2, 3, 4, 5]).astype(int))
-    except ValueError:
+def quintile_bins(values):
+    """Right-closed bins between interpolated quintile edges, worked out in
+    exact fractions, or None when two edges are equal."""
+    ordered = sorted(values)
+    edges = []
+    for k in range(6):
+        place = Fraction((len(values) - 1) * k, 5)
+        low = int(place)
+        high = min(low + 1, len(values) - 1)
+        edges.append(ordered[low] + (place - low) * (ordered[high] - ordered[low]))
+    if len(set(edges)) < 6:
         return None
+    return [max(1, sum(v > e for e in edges)) for v in values]
 
 
 @SETTINGS
+@example([0, 0, 0, 2, 3, 6, 4, 4, 4, 4, 3, 4, 3, 3, 1, 1], 1)
 @given(st.lists(st.integers(min_value=0, max_value=12), min_size=2, max_size=40),
        st.integers(min_value=1, max_value=6))
-def test_quantile_bins_agree_with_qcut(spark, values, buckets):
+def test_quantile_bins_match_exact_edges(spark, values, buckets):
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)], "id long, v double")
-    want = qcut_bins(values)
+    want = quintile_bins(values)
     if want is None:
         with pytest.raises(DuplicateEdgesError):
             ranking.quantile_bins(df, "v", "bin", n_buckets=buckets)

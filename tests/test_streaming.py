@@ -13,6 +13,7 @@ from compare import assert_frames_equal
 from tillroll import jobs
 from tillroll.operators import cleaning, cohorts, rfm, summaries
 from tillroll.sources import read_order_lines
+from tillroll.schema import LANDED_SCHEMA
 from tillroll.streaming import LineStream, landed_stream
 
 
@@ -98,27 +99,45 @@ def test_clean_batch_matches_clean_lines(spark, sf_small):
     assert_frames_equal(got.select(*cleaning.clean_lines(landed).columns), cleaning.clean_lines(landed))
 
 
-def test_compaction_keeps_results_and_later_batches_add_on(spark, sf_small, tmp_path):
-    staging, landing = tmp_path / "staging", tmp_path / "landing"
-    staging.mkdir()
-    landing.mkdir()
-    files = _split_by_arrival(os.path.join(sf_small, "order_lines.parquet"), str(staging), 3)
-    root = str(tmp_path / "state")
-    for f in files[:2]:
-        os.link(f, landing / os.path.basename(f))
-    stream = LineStream(spark, root)
-    stream.run(landed_stream(spark, str(landing), max_files_per_trigger=1))
-    before = {n: getattr(stream, n)() for n in ("monthly_sales", "order_totals", "rfm_metrics", "cohort_counts")}
-    frozen = {n: df.collect() for n, df in before.items()}
-    upto = stream.compact()
-    assert upto is not None
-    for n, rows in frozen.items():
-        assert_frames_equal(getattr(stream, n)(), spark.createDataFrame(rows, before[n].schema))
-    os.link(files[2], landing / os.path.basename(files[2]))
-    LineStream(spark, root).run(landed_stream(spark, str(landing), max_files_per_trigger=1))
-    lines = jobs.clean_order_lines(spark, sf_small)
-    assert_frames_equal(stream.monthly_sales(), summaries.monthly_sales(lines))
-    assert_frames_equal(stream.rfm_metrics(), rfm.rfm_metrics(lines))
-    assert stream.compact() > upto
-    assert_frames_equal(stream.order_totals(), summaries.order_totals(lines))
-    assert_frames_equal(stream.cohort_counts(), cohorts.cohort_counts(lines))
+def _landed(spark, rows):
+    """Landed lines made up for these tests: (row_id, order_date, sales, ingested_at)."""
+    lines = spark.createDataFrame(rows, "row_id long, order_date string, sales double, ingested_at string")
+    lines = lines.withColumn("ingested_at", F.to_timestamp("ingested_at"))
+    return lines.select(*[(F.col(f.name) if f.name in lines.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+                          for f in LANDED_SCHEMA.fields])
+
+
+def test_a_batch_stopped_after_its_lines_is_made_good_by_its_replay(spark, tmp_path):
+    first = _landed(spark, [(1, "1/5/2020", 10.0, "2020-01-06"), (2, "2/5/2020", 5.0, "2020-02-06")])
+    second = _landed(spark, [(2, "2/5/2020", 5.0, "2020-03-06"), (3, "2/7/2020", 7.0, "2020-03-06")])
+    stream = LineStream(spark, str(tmp_path / "state"))
+    stream._init_tables()
+    stream.process_batch(first, 0)
+    write, seen = stream._write, []
+
+    def stops(df, name, batch_id):
+        if seen:
+            raise RuntimeError("stopped")
+        seen.append(name)
+        write(df, name, batch_id)
+
+    stream._write = stops
+    with pytest.raises(RuntimeError, match="stopped"):
+        stream.process_batch(second, 1)
+    assert seen == ["lines"]
+    stream._write = write
+    stream.process_batch(second, 1)
+    got = {str(r.order_month): r.sales for r in stream.monthly_sales().collect()}
+    assert got == {"2020-01-01": 10.0, "2020-02-01": 12.0}
+    assert stream.clean_lines().count() == 3
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_lateness_goes_by_the_earliest_copy_in_any_order(spark, tmp_path, order):
+    copies = [_landed(spark, [(1, "1/5/2020", 10.0, "2020-06-01"), (2, "1/5/2020", 1.0, "2020-03-01")]),
+              _landed(spark, [(1, "1/5/2020", 10.0, "2020-01-06"), (2, "1/5/2020", 1.0, "2020-02-20")])]
+    stream = LineStream(spark, str(tmp_path / "state"), ("late",))
+    stream._init_tables()
+    for batch_id, i in enumerate(order):
+        stream.process_batch(copies[i], batch_id)
+    assert [(r.row_id, r.days_late) for r in stream.late_lines().collect()] == [(2, 46)]

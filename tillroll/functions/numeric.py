@@ -16,13 +16,16 @@ def _c(col: Column | str) -> Column:
 
 
 def money(col: Column | str) -> Column:
-    """A double measure as an exact decimal (null for NaN or infinity)."""
-    return _c(col).try_cast(MONEY_TYPE)
+    """A double measure as an exact decimal (null for NaN or infinity). Fails
+    for finite amounts too large to hold, rather than leaving them out."""
+    c = _c(col).cast("double")
+    too_large = (F.abs(c) >= 1e28) & (F.abs(c) < float("inf"))
+    return F.when(too_large, F.raise_error(F.lit("amount too large to sum exactly"))).otherwise(c.try_cast(MONEY_TYPE))
 
 
 def money_sum(col: Column | str) -> Column:
     """Exact sum of a double measure as double; 0 when every value is null."""
-    return F.coalesce(F.sum(_c(col).try_cast(MONEY_TYPE)), F.lit(0).cast(MONEY_TYPE)).cast("double")
+    return F.coalesce(F.sum(money(col)), F.lit(0).cast(MONEY_TYPE)).cast("double")
 
 
 def safe_ratio(num: Column | str, den: Column | str) -> Column:

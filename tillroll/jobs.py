@@ -10,6 +10,8 @@ wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import plans
@@ -27,22 +29,34 @@ from tillroll.operators import (
     trends,
 )
 from tillroll.schema import TEXT_COLUMNS
-from tillroll.session import ensure_checkpoint_dir, new_run_dir
+from tillroll.session import ensure_checkpoint_dir, work_root
 from tillroll.sources import (
     csv_exports,
     read_csv_exports,
     read_line_corrections,
     read_order_lines,
-    spread_small_input,
     table_path,
     write_csv,
 )
 from tillroll.streaming import LineStream, landed_stream
 
 
+def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where job ``name`` writes its output for ``data_dir``: always the same
+    folder under the session's work folder, so a re-run replaces or resumes it."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/output/{source}/{name}"
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` as Parquet, replacing earlier output."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean line table over the landed order lines (lazy, not written)."""
-    return cleaning.clean_lines(spread_small_input(read_order_lines(spark, data_dir)))
+    return cleaning.clean_lines(read_order_lines(spark, data_dir))
 
 
 def shared_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,9 +261,9 @@ def round_line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the landed lines and write the clean table (Parquet) to a fresh
-    folder in the work area; returns the written table."""
-    path = new_run_dir(spark, "clean_lines")
+    """Clean the landed lines and write the clean table (Parquet) to their
+    output folder; returns the written table."""
+    path = output_dir(spark, data_dir, "clean_lines")
     clean_order_lines(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -273,7 +287,9 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.numeric_summary(shared_clean_lines(spark, data_dir))
+    ensure_checkpoint_dir(spark)
+    return quality.numeric_summary(
+        clean_order_lines(spark, data_dir).select("sales", "quantity", "discount", "profit").checkpoint())
 
 
 def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,7 +309,9 @@ def product_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine_bad_lines(read_order_lines(spark, data_dir))
+    """Write the lines that fail a check, with reasons, and return that table."""
+    bad = quality.quarantine_bad_lines(read_order_lines(spark, data_dir))
+    return _written(bad, output_dir(spark, data_dir, "quarantine"))
 
 
 # --- distributions ----------------------------------------------------------
@@ -311,7 +329,9 @@ def binned_margin_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def margin_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.margin_box_stats(shared_clean_lines(spark, data_dir))
+    ensure_checkpoint_dir(spark)
+    lines = clean_order_lines(spark, data_dir).select("category", "sales", "profit").checkpoint()
+    return distributions.margin_box_stats(lines)
 
 
 def approx_margin_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,11 +375,11 @@ def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the flat dashboard extract, write it as CSV with a header to a
-    fresh folder in the work area, and return the extract."""
+    """Build the flat dashboard extract, write it as CSV with a header to its
+    output folder, and return the extract."""
     ensure_checkpoint_dir(spark)
     extract = enrich.dashboard_extract(shared_clean_lines(spark, data_dir)).checkpoint(eager=True)
-    write_csv(extract, new_run_dir(spark, "dashboard_data"))
+    write_csv(extract, output_dir(spark, data_dir, "dashboard_data"))
     return extract
 
 
@@ -374,13 +394,19 @@ def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- restatements -----------------------------------------------------------
 
-def apply_line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def corrected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean lines with all restatements merged (lazy, not written)."""
     return corrections.apply_line_corrections(clean_order_lines(spark, data_dir),
                                               read_line_corrections(spark, data_dir))
 
 
+def apply_line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the line table with all restatements merged, and return it."""
+    return _written(corrected_lines(spark, data_dir), output_dir(spark, data_dir, "corrected_lines"))
+
+
 def corrected_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.monthly_sales(apply_line_corrections(spark, data_dir))
+    return summaries.monthly_sales(corrected_lines(spark, data_dir))
 
 
 def restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,9 +438,9 @@ def csv_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the CSV exports into clean lines, write them (Parquet) to a fresh
-    folder in the work area and return the written table."""
-    path = new_run_dir(spark, "csv_export_lines")
+    """Parse the CSV exports into clean lines, write them (Parquet) to their
+    output folder and return the written table."""
+    path = output_dir(spark, data_dir, "csv_export_lines")
     csv_export_lines(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -422,7 +448,7 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- stages -----------------------------------------------------------------
 
 def _stage_input(spark: SparkSession, data_dir: str, label: str) -> tuple[DataFrame, str]:
-    out_dir = new_run_dir(spark, label)
+    out_dir = output_dir(spark, data_dir, label)
     lines = plans.materialize_lines(clean_order_lines(spark, data_dir), f"{out_dir}/_clean_lines")
     return lines, out_dir
 
@@ -443,15 +469,16 @@ def customer_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plans.run_all_stages(clean_order_lines(spark, data_dir), new_run_dir(spark, "all_stages"))
+    return plans.run_all_stages(clean_order_lines(spark, data_dir), output_dir(spark, data_dir, "all_stages"))
 
 
 # --- streams ----------------------------------------------------------------
 
 def _stream(spark: SparkSession, data_dir: str, label: str, aggregates: tuple[str, ...]) -> LineStream:
     """Run a line stream over the landed order lines until everything landed
-    so far is processed, under a fresh folder in the work area."""
-    stream = LineStream(spark, new_run_dir(spark, label), aggregates)
+    so far is processed, in the job's output folder; a second
+    call resumes where the first ended."""
+    stream = LineStream(spark, output_dir(spark, data_dir, label), aggregates)
     stream.run(landed_stream(spark, table_path(data_dir, "order_lines")))
     return stream
 

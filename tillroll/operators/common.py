@@ -49,12 +49,12 @@ def fail_when(df: DataFrame, condition: Column, message: str) -> DataFrame:
 
 
 def left_join_keyed(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left.join(right, key, 'left')`` that keeps rows with a null key out
-    of the shuffle: they can never match, and hashing them all to one
-    partition would make the null key the hottest key of the join. They are
-    passed around the join with the right side's columns null."""
-    extra = [f for f in right.schema.fields if f.name != key]
-    keyed = left.where(F.col(key).isNotNull()).join(right, key, "left")
-    unkeyed = left.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
-    return keyed.unionByName(unkeyed)
+    """``left.join(right, key, 'left')`` with the rows that have no key spread
+    out. They can't match, but would all be hashed to one partition; a salt
+    that is 0 for real keys deals them over a thousand."""
+    unkeyed = F.col(key).isNull()
+    spread = F.pmod(F.xxhash64(*left.columns), F.lit(1000)).cast("int") + 1
+    left = left.withColumn("_salt", F.when(unkeyed, spread).otherwise(0))
+    # Not a plain 0: the optimizer would drop a constant from the join keys.
+    right = right.withColumn("_salt", F.when(unkeyed, -1).otherwise(0))
+    return left.join(right, [key, "_salt"], "left").drop("_salt")

@@ -57,4 +57,9 @@ SELECT c.row_id, c.order_id, l.kind AS action, l.corrections, l.last_changed_at,
        c.profit AS profit_before,
        CASE WHEN l.kind <> 'delete' THEN coalesce(l.new_profit, c.profit) END AS profit_after
 FROM clean c JOIN latest l ON c.row_id = l.row_id
+WHERE l.kind = 'delete'
+   OR coalesce(l.new_sales, c.sales) IS DISTINCT FROM c.sales
+   OR coalesce(l.new_quantity, c.quantity) IS DISTINCT FROM c.quantity
+   OR coalesce(l.new_discount, c.discount) IS DISTINCT FROM c.discount
+   OR coalesce(l.new_profit, c.profit) IS DISTINCT FROM c.profit
 """

@@ -112,6 +112,8 @@ def binned_margin_density(lines: DataFrame, grid: int = 200, bins: int = 60, lo:
 
 def _box(margins: DataFrame, quarts: DataFrame, by: str) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
+    # One row per group: the margins stay where they are.
+    quarts = F.broadcast(quarts)
     j = null_safe_join(margins, quarts, [by])
     low_ok = F.col("m") >= F.col("q1") - 1.5 * iqr
     high_ok = F.col("m") <= F.col("q3") + 1.5 * iqr

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import money_sum, round_half_even, safe_ratio
-from tillroll.operators.common import not_null
+from tillroll.functions import money, money_sum, round_half_even, safe_ratio
+from tillroll.operators.common import not_null, with_scalars
 
 
 def _round(df: DataFrame, cols: Sequence[str], digits: int) -> DataFrame:
@@ -168,32 +168,24 @@ def customer_order_intervals(lines: DataFrame) -> DataFrame:
         "max_gap_days")
 
 
-def subcategory_region_profit(lines: DataFrame, regions: Sequence[str] | None = None) -> DataFrame:
+def subcategory_region_profit(lines: DataFrame) -> DataFrame:
     """Profit by sub-category and region in long form, every combination of
     occurring values present (0 where no line has both), with
-    ``row_position``: sub-categories by total profit, highest first.
+    ``row_position``: sub-categories by profit summed over the regions, highest
+    first.
 
-    The matrix is a pivot over the region values, then unpivoted. Regions are
-    a bounded dimension; pass them to skip the job that finds them. Pivot
-    columns are the regions' positions, so any region text (even empty) works.
+    Lines are aggregated to (sub-category, region) cells once; the list of
+    regions, the totals and the missing cells all come from those few rows.
     """
-    spark = lines.sparkSession
-    if regions is None:
-        regions = sorted(r[0] for r in lines.where(not_null("region")).select("region").distinct().collect())
-    if not regions:
-        return spark.createDataFrame([], "sub_category string, region string, profit double, row_position bigint")
-    region_list = F.array(*[F.lit(r) for r in regions])
-    base = lines.where(not_null("sub_category")).withColumn(
-        "_ridx", F.array_position(region_list, F.col("region")).cast("int"))
-    idx = list(range(1, len(regions) + 1))
-    wide = base.groupBy("sub_category").pivot("_ridx", idx).agg(money_sum("profit"))
-    names = [str(i) for i in idx]
-    wide = wide.fillna(0.0, subset=names)
-    long = wide.unpivot(["sub_category"], [F.col(f"`{n}`") for n in names], "_ridx", "profit")
-    totals = base.groupBy("sub_category").agg(money_sum("profit").alias("_total"))
+    cells = lines.where(not_null("sub_category")).groupBy("sub_category", "region").agg(
+        F.coalesce(F.sum(money("profit")), F.lit(0)).alias("profit"))
+    known = F.col("region").isNotNull()
+    regions = lines.where(not_null("region")).agg(F.sort_array(F.collect_set("region")).alias("_regions"))
+    rows = cells.groupBy("sub_category").agg(
+        F.coalesce(F.sum(F.when(known, F.col("profit"))), F.lit(0)).alias("_total"),
+        F.map_from_entries(F.collect_list(F.when(known, F.struct("region", "profit")))).alias("_cells"))
     w = Window.orderBy(F.desc("_total"), F.asc("sub_category"))
-    positions = totals.select("sub_category", F.row_number().over(w).cast("bigint").alias("row_position"))
-    return (long.join(positions, "sub_category")
-                .select("sub_category",
-                        F.element_at(region_list, F.col("_ridx").cast("int")).alias("region"),
-                        F.col("profit").cast("double").alias("profit"), "row_position"))
+    rows = with_scalars(rows.withColumn("row_position", F.row_number().over(w).cast("bigint")), regions)
+    rows = rows.select("sub_category", "row_position", "_cells", F.explode("_regions").alias("region"))
+    profit = F.coalesce(F.try_element_at("_cells", F.col("region")).cast("double"), F.lit(0.0))
+    return rows.select("sub_category", "region", profit.alias("profit"), "row_position")

@@ -108,7 +108,7 @@ subs AS (SELECT DISTINCT sub_category FROM clean WHERE sub_category IS NOT NULL)
 regs AS (SELECT DISTINCT region FROM clean WHERE region IS NOT NULL),
 cells AS (SELECT sub_category, region, {money_sum('profit')} AS profit FROM clean
           WHERE sub_category IS NOT NULL AND region IS NOT NULL GROUP BY ALL),
-totals AS (SELECT sub_category, {money_sum('profit')} AS total FROM clean
+totals AS (SELECT sub_category, {money_sum('CASE WHEN region IS NOT NULL THEN profit END')} AS total FROM clean
            WHERE sub_category IS NOT NULL GROUP BY ALL),
 pos AS (SELECT sub_category, row_number() OVER (ORDER BY total DESC, sub_category)::BIGINT AS row_position
         FROM totals)

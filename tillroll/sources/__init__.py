@@ -4,7 +4,6 @@ from tillroll.sources.landed import (
     read_csv_exports,
     read_line_corrections,
     read_order_lines,
-    spread_small_input,
     table_path,
 )
 from tillroll.sources.csv_files import load_sales, read_sales_csv
@@ -16,7 +15,6 @@ __all__ = [
     "read_csv_exports",
     "read_line_corrections",
     "read_order_lines",
-    "spread_small_input",
     "table_path",
     "write_csv",
     "write_table",

@@ -29,17 +29,3 @@ def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restatements of landed lines."""
     return spark.read.parquet(table_path(data_dir, "line_corrections"))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than task slots over all slots.
-
-    A small landed file (one Parquet row group) is read by a single task,
-    which would then do all the per-row parsing and trimming alone. Inputs
-    with at least as many partitions as slots, as on any large table, are
-    returned unchanged, so this adds no shuffle at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

@@ -5,7 +5,7 @@ and reduced to distinct lines (remembering each line's earliest arrival).
 The batch is anti-joined with the stored clean table, restricted to the
 order months the batch touches (the store is partitioned by month, so late
 lines read only their own months), and only lines never stored before are
-written. From those new lines the batch writes partial aggregates (money as
+written; lines are compared by a 128-bit hash. From those new lines the batch writes partial aggregates (money as
 exact decimals, distinct keys as pairs), and results merge the partials at
 read time. Every table a batch writes is partitioned by ``batch_id`` and
 written with dynamic partition overwrite, and the anti-join only looks at
@@ -22,7 +22,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import month_number, utc_date, utc_micros_of_date
+from tillroll.functions import money, month_number, utc_date, utc_micros_of_date
 from tillroll.functions.numeric import MONEY_TYPE
 from tillroll.operators import cleaning
 from tillroll.operators.common import not_null, with_scalars
@@ -48,27 +48,7 @@ def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
 
 
 def _money(c: str):
-    return F.coalesce(F.sum(F.col(c).try_cast(MONEY_TYPE)), F.lit(0).cast(MONEY_TYPE))
-
-
-def _money_sum(c: str):
-    return F.sum(c).cast(MONEY_TYPE).alias(c)
-
-
-# How each partial table folds many batches into one: sums add, dates take
-# their extreme, and distinct pairs stay distinct.
-_MERGES = {
-    "monthly_partials": lambda df: df.groupBy("order_month").agg(_money_sum("sales"), _money_sum("profit")),
-    "month_orders": lambda df: df.select("order_month", "order_id").distinct(),
-    "order_partials": lambda df: df.groupBy("order_id").agg(
-        _money_sum("sales"), _money_sum("profit"), F.sum("lines").cast("bigint").alias("lines")),
-    "customer_partials": lambda df: df.groupBy(*RFM_KEYS).agg(
-        F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase"),
-        _money_sum("sales"), _money_sum("profit")),
-    "customer_orders": lambda df: df.select(*RFM_KEYS, "order_id").distinct(),
-    "last_order_date": lambda df: df.agg(F.max("last_order_date").alias("last_order_date")),
-    "customer_months": lambda df: df.select("customer_id", "order_month").distinct(),
-}
+    return F.coalesce(F.sum(money(c)), F.lit(0).cast(MONEY_TYPE))
 
 
 class LineStream:
@@ -101,7 +81,7 @@ class LineStream:
                  "first_ingested_at timestamp")
         money = MONEY_TYPE
         return {
-            "lines": f"{clean}, order_month date, batch_id bigint",
+            "lines": f"{clean}, hash_1 bigint, hash_2 bigint, order_month date, batch_id bigint",
             "monthly_partials": f"sales {money}, profit {money}, order_month date, batch_id bigint",
             "month_orders": "order_month date, order_id string, batch_id bigint",
             "order_partials": f"order_id string, sales {money}, profit {money}, lines bigint, batch_id bigint",
@@ -112,8 +92,8 @@ class LineStream:
                                "batch_id bigint",
             "last_order_date": "last_order_date date, batch_id bigint",
             "customer_months": "customer_id string, order_month date, batch_id bigint",
-            "late_lines": "row_id bigint, order_date date, first_ingested_at timestamp, days_late bigint, "
-                          "batch_id bigint",
+            "arrivals": "hash_1 bigint, hash_2 bigint, row_id bigint, order_date date, "
+                        "first_ingested_at timestamp, batch_id bigint",
         }[name]
 
     def _tables(self) -> list[str]:
@@ -127,66 +107,20 @@ class LineStream:
         if "cohorts" in self.aggregates:
             names += ["customer_months"]
         if "late" in self.aggregates:
-            names += ["late_lines"]
+            names += ["arrivals"]
         return names
 
     def _partitions(self, name: str) -> list[str]:
         return ["order_month", "batch_id"] if name == "lines" else ["batch_id"]
 
     def read(self, name: str) -> DataFrame:
-        """A stored table of this stream (empty before the first batch).
-
-        Partial tables are read as their latest compacted version plus the
-        partials of later batches (see ``compact``)."""
-        table = self.spark.read.schema(self._schema(name)).parquet(self.path(name))
-        upto = self._compacted_upto(name) if name in _MERGES else None
-        if upto is None:
-            return table
-        base = self.spark.read.schema(self._schema(name)).parquet(self._compacted_path(name, upto))
-        return base.unionByName(table.where(F.col("batch_id") > upto))
-
-    # --- compaction ----------------------------------------------------------
-
-    def _compacted_path(self, name: str, upto: int) -> str:
-        # A folder starting with '_' is skipped when Spark lists the table.
-        return f"{self.path(name)}/_compacted/upto={upto}"
-
-    def _compacted_upto(self, name: str) -> int | None:
-        log = self.spark.read.schema("table_name string, upto bigint").parquet(self.path("_compactions"))
-        row = log.where(F.col("table_name") == name).agg(F.max("upto")).first()
-        return None if row is None or row[0] is None else int(row[0])
-
-    def compact(self) -> int | None:
-        """Merge every partial table's batches up to the latest one into a new
-        compacted version, so results read one version plus newer batches
-        instead of one partition per batch. Earlier files are left in place;
-        a new version is recorded in an append-only log. Returns the batch id
-        compacted up to, or None before the first batch."""
-        self._init_tables()
-        upto = self.spark.read.schema(self._schema("lines")).parquet(self.path("lines")) \
-            .agg(F.max("batch_id")).first()[0]
-        if upto is None:
-            return None
-        done = []
-        for name in self._tables():
-            if name not in _MERGES:
-                continue
-            current = self.read(name).where(F.col("batch_id") <= upto)
-            merged = _MERGES[name](current).withColumn("batch_id", F.lit(upto).cast("bigint"))
-            merged.select(*[f.name for f in self.spark.createDataFrame([], self._schema(name)).schema.fields]) \
-                .write.mode("overwrite").parquet(self._compacted_path(name, upto))
-            done.append((name, int(upto)))
-        if done:
-            self.spark.createDataFrame(done, "table_name string, upto bigint").write.mode("append") \
-                .parquet(self.path("_compactions"))
-        return int(upto)
+        """A stored table of this stream (empty before the first batch)."""
+        return self.spark.read.schema(self._schema(name)).parquet(self.path(name))
 
     def _init_tables(self) -> None:
         for name in self._tables():
             empty = self.spark.createDataFrame([], self._schema(name))
             empty.write.mode("ignore").partitionBy(*self._partitions(name)).parquet(self.path(name))
-        self.spark.createDataFrame([], "table_name string, upto bigint").write.mode("ignore") \
-            .parquet(self.path("_compactions"))
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         # Rebalancing on the partition columns lets adaptive execution size
@@ -205,6 +139,9 @@ class LineStream:
         """Distinct clean lines of a batch with their earliest arrival."""
         df = cleaning.trim_text(cleaning.parse_dates(landed.select(*BUSINESS_COLUMNS, "ingested_at")))
         df = df.groupBy(*BUSINESS_COLUMNS).agg(F.min("ingested_at").alias("first_ingested_at"))
+        # Hashes skip nulls, so where they stand is hashed too.
+        every = [x for c in BUSINESS_COLUMNS for x in (F.col(c).isNull(), F.col(c))]
+        df = df.withColumns({"hash_1": F.xxhash64(*every), "hash_2": F.xxhash64(F.lit(1), *every)})
         return cleaning.ship_days(cleaning.calendar_features(df))
 
     def _new_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -213,19 +150,15 @@ class LineStream:
         touched = F.col("order_month").isin(dated) if dated else F.lit(False)
         if None in months:
             touched = touched | F.col("order_month").isNull()
-        stored = self.read("lines").where((F.col("batch_id") < batch_id) & touched).select(*BUSINESS_COLUMNS)
-        cond = None
-        for c in BUSINESS_COLUMNS:
-            e = batch[c].eqNullSafe(stored[c])
-            cond = e if cond is None else cond & e
-        return batch.join(stored, cond, "left_anti")
+        stored = self.read("lines").where((F.col("batch_id") < batch_id) & touched).select("hash_1", "hash_2")
+        return batch.join(stored, ["hash_1", "hash_2"], "left_anti")
 
     def process_batch(self, landed: DataFrame, batch_id: int) -> None:
         """Store the batch's new lines and their partial aggregates."""
         batch = self.clean_batch(landed)
         new = self._new_lines(batch, batch_id)
         self._write(new.select(*[c for c in CLEAN_COLUMNS if c != "order_month"], "first_ingested_at",
-                               "order_month"), "lines", batch_id)
+                               "hash_1", "hash_2", "order_month"), "lines", batch_id)
         new = self.read("lines").where(F.col("batch_id") == batch_id)
         if "monthly" in self.aggregates:
             m = new.where(not_null("order_month"))
@@ -250,11 +183,9 @@ class LineStream:
             self._write(new.where(not_null("customer_id", "order_month"))
                            .select("customer_id", "order_month").distinct(), "customer_months", batch_id)
         if "late" in self.aggregates:
-            late = new.where(not_null("order_date") & (
-                F.unix_micros("first_ingested_at") > utc_micros_of_date("order_date") + F.lit(_LATE_AFTER_MICROS)))
-            self._write(late.select("row_id", "order_date", "first_ingested_at",
-                                    F.datediff(utc_date("first_ingested_at"), "order_date").cast("bigint")
-                                    .alias("days_late")), "late_lines", batch_id)
+            # Every copy counts: a later batch may hold the earlier arrival.
+            self._write(batch.where(not_null("order_date")).select(
+                "hash_1", "hash_2", "row_id", "order_date", "first_ingested_at"), "arrivals", batch_id)
 
     # --- running -----------------------------------------------------------
 
@@ -317,4 +248,9 @@ class LineStream:
 
     def late_lines(self) -> DataFrame:
         """Lines that first landed more than 30 days after their order date."""
-        return self.read("late_lines").select("row_id", "order_date", "first_ingested_at", "days_late")
+        first = self.read("arrivals").groupBy("hash_1", "hash_2", "row_id", "order_date").agg(
+            F.min("first_ingested_at").alias("first_ingested_at"))
+        due = utc_micros_of_date("order_date") + F.lit(_LATE_AFTER_MICROS)
+        days = F.datediff(utc_date("first_ingested_at"), "order_date").cast("bigint")
+        return first.where(F.unix_micros("first_ingested_at") > due).select(
+            "row_id", "order_date", "first_ingested_at", days.alias("days_late"))
