@@ -174,7 +174,7 @@ def _texts(rows: pd.DataFrame) -> list[bytes]:
 def _packed(text: Column) -> Column:
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
-        pack = zstandard.ZstdCompressor(level=1)
+        pack = zstandard.ZstdCompressor(level=5)
         return pd.Series([pack.compress((t or "").encode()) for t in texts])
 
     return packed(text)
