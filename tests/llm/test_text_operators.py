@@ -142,6 +142,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_rare_shingles_propose_every_link(spark):
+    rnd, texts = random.Random(8), []
+    for g in range(6):
+        base = prose(g, rnd.choice([6, 40, 90, 200])).split()
+        for _ in range(30):
+            copy = base[rnd.randint(0, len(base) // 8):len(base) - rnd.randint(0, len(base) // 8)]
+            for _ in range(rnd.randint(0, len(copy) // 30 + 1)):
+                copy[rnd.randrange(len(copy))] = rnd.choice(WORDS)
+            texts.append(" ".join(copy))
+    sets = [set(near_dedup.shingle_set(t, 4).tolist()) for t in texts]
+    links = {(a, b) for a in range(len(sets)) for b in range(a + 1, len(sets)) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    apart = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "id long, text string, component long")
+    pairs = near_dedup._pairs_with_rare_shingles(apart, 80, 4).collect()
+    found = {(r.a, r.b) for r in pairs}
+    assert len(links) > 300 and links <= found and len(found) == len(pairs)
+
+
 def test_repeated_passages_match_a_table_of_all_strings(spark):
     a, b = prose(1, 120), prose(2, 90)
     texts = [a, f"start {a} end", prose(3, 100) + b[:260] + prose(4, 20), f"{b} {b}", "ab" * 300, b[:199], *ODD, a]

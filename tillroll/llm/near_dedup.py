@@ -167,8 +167,13 @@ def _pairs_with_rare_shingles(texts: DataFrame, percent: int, size: int) -> Data
 
     Such sets share one of their rarest shingles: of ``n`` shingles, a set may
     miss a fifth (at 80 per cent), so one of the rarest fifth and one more is in
-    common. A set whose rarest are in no other set takes part in no pair, which
-    settles large groups of loosely edited copies without pairing them all.
+    common. The first that two sets share, from the rarest on, also bounds what
+    they can have in common: no more than what is left of either. A set whose
+    rarest are in no other set takes part in no pair, which settles large groups
+    of loosely edited copies without pairing them all.
+
+    Sets that share a run of shingles meet at its start only, as those that
+    come ``before`` differ there.
     """
 
     @F.pandas_udf("array<bigint>")
@@ -183,10 +188,13 @@ def _pairs_with_rare_shingles(texts: DataFrame, percent: int, size: int) -> Data
     total = Window.partitionBy("id")
     may_miss = F.col("n") - F.ceil(F.col("n") * percent / 100)
     rows = rows.withColumn("place", F.row_number().over(rarest) + F.col("n") - F.count("*").over(total))
-    rows = rows.where(F.col("place") <= may_miss + 1).select("shingle", "id", "component", "n")
-    others = rows.toDF("shingle", "b", "other", "n_b")
-    close = F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent
-    return rows.join(others, "shingle").where((F.col("component") < F.col("other")) & close).select(F.col("id").alias("a"), "b").distinct()
+    rows = rows.withColumn("before", F.lag("shingle").over(rarest)).where(F.col("place") <= may_miss + 1)
+    rows = rows.select("shingle", "before", "id", "component", "n", (F.col("n") - F.col("place") + 1).alias("rest"))
+    others = rows.toDF("shingle", "before_b", "b", "other", "n_b", "rest_b")
+    starts = F.coalesce(F.col("before") != F.col("before_b"), F.lit(True))
+    can_reach = F.least("rest", "rest_b") * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent
+    pairs = rows.join(others, "shingle").where((F.col("component") < F.col("other")) & starts & can_reach)
+    return pairs.select(F.col("id").alias("a"), "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5, turns: int = 3) -> DataFrame:
