@@ -96,6 +96,17 @@ def test_fields_bind_by_header_name(spark):
     assert {r.city for r in got if r.row_id == 1} == {"Cité"}
 
 
+def test_a_broken_record_does_not_widen_the_parse(spark):
+    broken = FILE_A + b"9,SO-9" + b"," * 5000 + b"\r\n"
+    exports = _exports(spark, [("a.csv", broken), ("b.csv", FILE_B)])
+    assert ce.header_width(exports) == 21
+    got = ce.parse_csv_exports(exports)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Generate posexplode") == 1
+    rows = {r.row_id: r for r in got.collect()}
+    assert rows[9].order_id == "SO-9" and rows[9].profit is None
+    assert rows[10].profit == -1.25
+
+
 def test_clean_lines_from_exports_deduplicate_across_files(spark):
     files = [("a.csv", FILE_A), ("b.csv", FILE_B)]
     clean = cleaning.clean_lines(ce.parse_csv_exports(_exports(spark, files)))

@@ -273,3 +273,28 @@ def test_sort_rows_puts_nulls_last_both_ways(spark):
     df = spark.createDataFrame([(1, 5.0), (2, None), (3, 7.0)], "id long, v double")
     assert [r.id for r in ranking.sort_rows(df, ["v"]).collect()] == [1, 3, 2]
     assert [r.id for r in ranking.sort_rows(df, ["v"], ascending=False).collect()] == [3, 1, 2]
+
+
+def test_monthly_features_fill_missing_months(spark):
+    lines = six_lines(spark)
+    gap = lines.where("order_month != date'%s'" % sorted({r.order_month for r in lines.collect()})[1])
+    m = trends.monthly_features(gap, on_gap="fill").orderBy("order_month").collect()
+    assert [r.sales for r in m] == [150.0, 0.0, 120.0]
+    assert [r.orders for r in m] == [2, 0, 1]
+    assert [r.sales_3m_rollavg for r in m] == [150.0, 75.0, 90.0]
+    assert [r.months_since_start for r in m] == [0, 1, 2]
+
+
+def test_segment_labels_of_ten_scores(spark):
+    scores = "r_score bigint, f_score bigint, m_score bigint"
+    df = spark.createDataFrame([(10, 9, 7), (2, 4, 1), (5, 8, 1), (5, 3, 5), (None, 1, 1)], scores)
+    labels = [r.segment_rfm for r in rfm.rfm_segments(df, q=10).collect()]
+    assert labels == ["Champions", "Lost", "Loyal Customers", "Needs Attention", None]
+
+
+def test_density_far_from_all_values_is_zero(spark):
+    df = spark.range(500_001).selectExpr("1.0D as sales", "if(id = 0, 1.0D, 0.0D) as profit")
+    rows = distributions.margin_density(df).orderBy("point").collect()
+    assert len(rows) == 200 and rows[100].density == 0.0
+    n, s = 500_001, 500_001 ** -0.5
+    assert rows[0].density == pytest.approx(0.3989422804 / (s * n ** -0.2) * (n - 1) / n, rel=1e-6)

@@ -13,6 +13,8 @@ from tillroll.operators.common import null_safe_join, with_scalars
 from tillroll.operators.ranking import exact_quantiles
 
 _INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
+# Bandwidths from which exp(-z*z/2) is 0 in double precision.
+_REACH = 39
 
 
 def clipped_margins(lines: DataFrame, lo: float = -1.0, hi: float = 1.0) -> DataFrame:
@@ -67,14 +69,19 @@ def _grid_value(point, grid: int):
 
 
 def _kernel_sum(weighted: DataFrame, stats: DataFrame, grid: int) -> DataFrame:
-    # Each (value, weight) row contributes to all grid points; partial
-    # aggregation keeps the shuffle at `grid` rows per task.
-    point = F.explode(F.sequence(F.lit(1), F.lit(grid))).alias("point")
-    spread = with_scalars(weighted, stats).select("*", point)
+    # Each (value, weight) row meets the grid points within reach, beyond which
+    # its term is exactly 0; partial aggregation keeps the shuffle at `grid`
+    # rows per task.
+    place = (F.col("x") - F.col("_mn")) / (F.col("_mx") - F.col("_mn")) * (grid - 1) + 1
+    reach = _REACH * F.col("_h") / (F.col("_mx") - F.col("_mn")) * (grid - 1)
+    first = F.greatest(F.lit(1), F.floor(place - reach).cast("int"))
+    last = F.least(F.lit(grid), F.ceil(place + reach).cast("int"))
+    spread = with_scalars(weighted, stats).select("*", F.explode(F.sequence(first, last)).alias("point"))
     z = (_grid_value(F.col("point"), grid) - F.col("x")) / F.col("_h")
     contrib = F.col("_w") * F.exp(-0.5 * z * z)
     summed = spread.groupBy("point").agg(F.sum(contrib).alias("_k"))
-    out = with_scalars(summed, stats)
+    points = stats.select(F.explode(F.sequence(F.lit(1), F.lit(grid))).alias("point"))
+    out = with_scalars(points.join(summed, "point", "left").fillna(0.0, ["_k"]), stats)
     density = F.col("_k") * _INV_SQRT_2PI / (F.col("_n") * F.col("_h"))
     return out.select(F.col("point").cast("bigint").alias("point"),
                       _grid_value(F.col("point"), grid).alias("grid_value"),
@@ -89,7 +96,7 @@ def margin_density(lines: DataFrame, grid: int = 200, bins: int = 60, lo: float
     ``h = s n^(-1/5)``, on ``grid`` even points from the minimum to the
     maximum; ``scaled_density`` puts it on the ``bins``-bin count scale. No
     rows when fewer than two values or no spread. Exact: every value meets
-    every grid point, so the cost is ``grid`` times the rows."""
+    every grid point within 39 bandwidths."""
     x = clipped_margins(lines, lo, hi)
     stats = _density_stats(x, bins)
     return _kernel_sum(x.withColumn("_w", F.lit(1.0)), stats, grid)

@@ -117,9 +117,10 @@ def rfm_scores(metrics: DataFrame, by=CUSTOMER_KEYS, q: int = 5, on_duplicate_ed
     })
 
 
-def segment_label(r="r_score", f="f_score", m="m_score"):
-    """The segment label of a score triple; null when any score is null."""
-    rc, fc, mc = F.col(r), F.col(f), F.col(m)
+def segment_label(r="r_score", f="f_score", m="m_score", q: int = 5):
+    """The segment label of a score triple; null when any score is null.
+    The rules speak of fifths, so scores of 1 to ``q`` are brought to 1 to 5."""
+    rc, fc, mc = (F.col(c) if q == 5 else F.ceil(F.col(c) * 5 / q) for c in (r, f, m))
     expr = None
     for label, (r_lo, r_hi), (f_lo, f_hi), (m_lo, m_hi) in SEGMENT_RULES:
         cond = (rc.between(r_lo, r_hi) & fc.between(f_lo, f_hi) & mc.between(m_lo, m_hi))
@@ -128,9 +129,10 @@ def segment_label(r="r_score", f="f_score", m="m_score"):
     return F.when(rc.isNull() | fc.isNull() | mc.isNull(), F.lit(None).cast("string")).otherwise(expr)
 
 
-def rfm_segments(scored: DataFrame) -> DataFrame:
-    """Add ``segment_rfm``, the first matching label of the ordered rules."""
-    return scored.withColumn("segment_rfm", segment_label())
+def rfm_segments(scored: DataFrame, q: int = 5) -> DataFrame:
+    """Add ``segment_rfm``, the first matching label of the ordered rules, to
+    customers scored from 1 to ``q``."""
+    return scored.withColumn("segment_rfm", segment_label(q=q))
 
 
 CUSTOMER_RFM_COLUMNS = [

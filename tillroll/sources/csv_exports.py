@@ -25,6 +25,8 @@ NULL_TOKENS: list[str] = [
 ]
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# The first record that isn't blank; quoted fields may hold line breaks.
+HEADER_PATTERN = r'^[\r\n]*((?:[^"\n]++|"[^"]*+")*+)'
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 _INTEGER_COLUMNS = {"row_id", "quantity"}
@@ -75,22 +77,29 @@ def _field_array(record, width: int):
     return F.array(*[parsed.getField(f"f{i}") for i in range(width)])
 
 
+def header_width(exports: DataFrame, charset: str = "ISO-8859-1") -> int:
+    """The most fields that any file's header has."""
+    header = F.regexp_extract(F.decode(F.col("content"), charset), HEADER_PATTERN, 1)
+    fields = F.size(F.split(F.regexp_replace(header, '"[^"]*"', ""), ",", -1))
+    return int(exports.agg(F.max(fields)).first()[0] or 1)
+
+
 def parse_csv_exports(exports: DataFrame, width: int | None = None, keep_source: bool = False) -> DataFrame:
     """The 21 business columns of every data record, bound by header name.
 
     Missing-value tokens become null; ``row_id`` and ``quantity`` must be
     integers and ``sales``, ``discount`` and ``profit`` decimals, other text
     gives null. Dates stay text. ``width`` bounds the fields per record; by
-    default it is found with one small aggregate. ``keep_source`` adds each
-    record's ``file_name`` and ``record_number`` in front.
+    default it is that of the widest header, and fields beyond it have no name
+    to go by. ``keep_source`` adds each record's ``file_name`` and
+    ``record_number`` in front.
     """
-    recs = csv_records(exports)
-    if width is None:
-        width = int(recs.agg(F.max("fields")).first()[0] or 1)
-    recs = recs.withColumn("_f", _field_array(F.col("record"), width))
-    headers = recs.where(F.col("record_number") == 0).select(
-        "file_name", F.transform("_f", lambda h: strip_white_space(h)).alias("_h"))
-    data = recs.where(F.col("record_number") > 0).join(headers, "file_name")
+    width = width or header_width(exports)
+    recs = csv_records(exports).withColumn("_f", _field_array(F.col("record"), width))
+    header = F.when(F.col("record_number") == 0, F.transform("_f", lambda h: strip_white_space(h)))
+    # Records are already together by file, so the header reaches them without a join.
+    recs = recs.withColumn("_h", F.max(header).over(Window.partitionBy("file_name")))
+    data = recs.where(F.col("record_number") > 0)
     by_name = {col: header for header, col in CSV_HEADER_NAMES.items()}
     cols = []
     for col in BUSINESS_COLUMNS:
