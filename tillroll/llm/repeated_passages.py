@@ -117,6 +117,18 @@ def _joined(parts: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(parts), kind)
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as steps from one to the next, whose high bytes are mostly
+    zero, with bytes of equal rank side by side so that they compress."""
+    steps = np.diff(keys, prepend=np.zeros(1, np.uint64))
+    return zstandard.ZstdCompressor(level=1).compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpacked_keys(packed: bytes) -> np.ndarray:
+    steps = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.cumsum(np.ascontiguousarray(steps.reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _sent(batch: int, keys: np.ndarray, contexts: np.ndarray, parts: int) -> pd.DataFrame:
     """Distinct pairs of a batch, sorted, with their count (at most 2), cut into
     parts by key so that each part meets those of other batches."""
@@ -126,8 +138,8 @@ def _sent(batch: int, keys: np.ndarray, contexts: np.ndarray, parts: int) -> pd.
     counts = np.minimum(np.diff(np.append(new, len(keys))), 2).astype(np.uint8)
     keys, contexts = keys[new], contexts[new]
     edges = np.searchsorted(keys, np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts))
-    cut = [[x.tobytes() for x in np.split(a, edges)] for a in (keys, contexts, counts)]
-    rows = [(batch, i, *row) for i, row in enumerate(zip(*cut, strict=True)) if row[0]]
+    cut = zip(*(np.split(a, edges) for a in (keys, contexts, counts)), strict=True)
+    rows = [(batch, i, _packed_keys(k), c.tobytes(), n.tobytes()) for i, (k, c, n) in enumerate(cut) if len(k)]
     return pd.DataFrame(rows, columns=["batch", "part", "keys", "contexts", "counts"])
 
 
@@ -146,7 +158,7 @@ def repeated_keys(arrays: list[np.ndarray]) -> np.ndarray:
 
 def _index(rows: pd.DataFrame) -> pd.DataFrame:
     """Tell each batch what is known of its contexts in one part of the keys."""
-    keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
+    keys = [_unpacked_keys(k) for k in rows["keys"]]
     contexts = [np.frombuffer(c, np.uint64) for c in rows["contexts"]]
     counts = [np.frombuffer(c, np.uint8) for c in rows["counts"]]
     pairs = [np.unique(_mixed(k) ^ c) for k, c in zip(keys, contexts, strict=True)]
