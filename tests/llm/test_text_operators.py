@@ -99,6 +99,21 @@ def test_leaks_are_found_exact_and_edited(spark):
     assert sorted(len(r.leaks) for r in blocks.collect()) == [1, 1]
 
 
+def test_leaks_with_a_fifth_of_their_words_changed_are_found(spark):
+    # Also where the edits stand beside an end, and in items of five words.
+    changed = {5: [[2], [1], [3]], 20: [[1, 9, 18], [1, 2, 17, 18], [0, 1, 18, 19]], 40: [[1, 2, 3, 4, 35, 36, 37, 38]]}
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in changed}
+    cases = [(n, places) for n, edits in changed.items() for places in edits]
+    texts = [" ".join([prose(1, 30), *("new" if i in places else w for i, w in enumerate(items[n])), prose(2, 30)]) for n, places in cases]
+    texts += [" ".join("new" if i in (1, 5, 9, 13, 18) else w for i, w in enumerate(items[20]))]
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    got = {r.doc_id: [tuple(x) for x in r.leaks] for r in mark_leaks(docs_of(spark, texts, 0), benchmark).collect()}
+    for k, (n, places) in enumerate(cases):
+        kept = [i for i in range(n) if i not in places]
+        assert got[k] == [(n, pytest.approx(len(kept) / n), 30 + kept[0], 31 + kept[-1])], places
+    assert got[len(cases)] == []
+
+
 def test_quality_tells_prose_from_noise_on_unseen_documents(spark):
     from pyspark.sql import functions as F
 
