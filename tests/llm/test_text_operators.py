@@ -157,6 +157,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_small_sets_that_are_linked_share_a_band():
+    rng = np.random.default_rng(4)
+    for _ in range(2000):
+        shingles = rng.integers(0, 2**64, 5, np.uint64)
+        more, fewer = (near_dedup.band_keys(near_dedup.registers(np.sort(s))) for s in (shingles, shingles[1:]))
+        assert (more == fewer).any()
+
+
 def test_rare_shingles_propose_every_link(spark):
     rnd, texts = random.Random(8), []
     for g in range(6):

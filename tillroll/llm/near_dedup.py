@@ -23,8 +23,9 @@ BUCKETS = BANDS * ROWS
 MANTISSA_BITS = 10
 _WIDTH = 2**64 // BUCKETS
 _FLOORS = np.arange(BUCKETS, dtype=np.uint64) * np.uint64(_WIDTH)
-#: Where an empty bucket looks for a value, in this order, the same for all sets.
-_PROBES = np.random.default_rng(0).integers(0, BUCKETS, (50, BUCKETS))
+#: For every bucket, the turn at which it looks into each other one for a value
+#: if it is empty, the same for all sets.
+_TURNS = np.random.default_rng(0).permuted(np.tile(np.arange(BUCKETS, dtype=np.uint8), (BUCKETS, 1)), axis=1)
 _BAND_MIX = np.array([int(xxhash.xxh3_64_intdigest(bytes([i]))) | 1 for i in range(ROWS)], np.uint64)
 
 
@@ -90,14 +91,12 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> tu
 
 def band_keys(sketch: np.ndarray) -> np.ndarray:
     """A 64-bit key for every band. Empty buckets first borrow the value of a
-    full one: else small sets would agree in bands that are all but empty."""
-    filled = sketch.copy()
-    for probe in _PROBES:
-        empty = np.flatnonzero(filled == 0)
-        if not len(empty):
-            break
-        filled[empty] = sketch[probe[empty]]
-    filled[filled == 0] = sketch.max()
+    full one: else small sets would agree in bands that are all but empty. Each
+    takes the first full one in an order of its own, so that a single shingle
+    that differs can't change most buckets of a small set."""
+    filled, full, empty = sketch.copy(), np.flatnonzero(sketch), np.flatnonzero(sketch == 0)
+    if len(full):
+        filled[empty] = sketch[full[_TURNS[np.ix_(empty, full)].argmin(axis=1)]]
     rows = filled.reshape(BANDS, ROWS).astype(np.uint64)
     return _mixed((rows * _BAND_MIX).sum(axis=1) + np.arange(BANDS, dtype=np.uint64) * _MIX[3]).view(np.int64)
 
