@@ -157,6 +157,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_documents_of_one_id_are_linked_through_each_text(spark):
+    # Documents 0 to 4 have three texts each; every text has an edited copy.
+    rows = [(i, prose(10 * i + k, 60)) for i in range(5) for k in range(3)]
+    rows += [(10 * i + k + 100, prose(10 * i + k, 60) + " new end") for i in range(5) for k in range(3)]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    assert all(r.component_id == (r.doc_id if r.doc_id < 5 else (r.doc_id - 100) // 10) for r in got)
+
+
 def test_small_sets_that_are_linked_share_a_band():
     rng = np.random.default_rng(4)
     for _ in range(2000):

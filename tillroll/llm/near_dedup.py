@@ -207,12 +207,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     Rows that share an id are one document, linked through each of its texts.
 
     Documents with equal sets are first drawn together, so only distinct sets
-    are compared. In each bucket of equal bands, a set is checked against the
-    bucket's leaders, not against every other set. Up to ``turns`` such turns,
-    each with new leaders, join most copies. Sets that then still share a bucket
-    with another component are paired through their rarest shingles, which
-    misses no link. Each pair must pass the sketches' estimate before its full
-    sets are compared.
+    are compared. Each set has a number of its own, as one document can have
+    several; links then join the smallest documents of two sets. In each bucket
+    of equal bands, a set is checked against the bucket's leaders, not against
+    every other set. Up to ``turns`` such turns, each with new leaders, join most
+    copies. Sets that then still share a bucket with another component are paired
+    through their rarest shingles, which misses no link. Each pair must pass the
+    sketches' estimate before its full sets are compared.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     sets = docs.select("doc_id", "version", _sketcher(shingle_words)("text").alias("s"))
@@ -220,43 +221,45 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     linked = sets.where("n > 0 and doc_id is not null")
     first = F.min(F.struct("doc_id", "version")).alias("first")
     classes = linked.groupBy("set_1", "set_2").agg(first, F.first("n").alias("n"), F.first("sketch").alias("sketch"))
-    classes = stored(classes.select("set_1", "set_2", F.col("first.doc_id").alias("id"), F.col("first.version").alias("version"), "n", "sketch"))
+    classes = stored(classes.select("set_1", "set_2", F.monotonically_increasing_id().alias("id"), "first.doc_id", "first.version", "n", "sketch"))
     several = linked.groupBy("doc_id").agg(F.min("set_1").alias("low"), F.max("set_1").alias("high")).where("low != high")
-    same_id = linked.join(several, "doc_id").join(classes, ["set_1", "set_2"]).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
+    same_id = linked.join(several, "doc_id").select("set_1", "set_2", F.col("doc_id").alias("a"))
+    same_id = same_id.join(classes, ["set_1", "set_2"]).select("a", F.col("doc_id").alias("b"))
 
-    members = classes.select("id", F.explode(_bands(F.col("sketch"))).alias("bucket"))
+    members = classes.select("id", "doc_id", F.explode(_bands(F.col("sketch"))).alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = stored(members.join(shared, "bucket").withColumn("component", F.col("id")))
+    members = stored(members.join(shared, "bucket").withColumn("component", F.col("doc_id")))
 
-    sketches = classes.join(members.select("id").distinct(), "id", "left_semi").select("id", "version", "n", "sketch")
-    texts = docs.withColumnRenamed("doc_id", "id").join(sketches.select("id", "version"), ["id", "version"])
+    sketches = classes.join(members.select("id").distinct(), "id", "left_semi").select("id", "doc_id", "version", "n", "sketch")
+    texts = docs.join(sketches.select("id", "doc_id", "version"), ["doc_id", "version"])
     texts = stored(texts.select("id", "text").dropDuplicates(["id"]))
-    sketches = sketches.drop("version").dropDuplicates(["id"])
+    sketches = sketches.drop("version")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         for side in "ab":
-            pairs = pairs.join(sketches.toDF(side, f"n_{side}", f"sketch_{side}"), side)
-        pairs = pairs.where(_likely(percent / 100)("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b")
+            pairs = pairs.join(sketches.toDF(side, f"doc_{side}", f"n_{side}", f"sketch_{side}"), side)
+        pairs = pairs.where(_likely(percent / 100)("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b", "doc_a", "doc_b")
         for side in "ab":
             pairs = pairs.join(texts.toDF(side, f"text_{side}"), side)
+        pairs = pairs.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "text_a", "text_b")
         return stored(pairs.mapInPandas(_confirmed(percent, shingle_words), "a bigint, b bigint"))
 
-    links = members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    links = members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
     for turn in range(turns):
         more = confirmed(_pairs_with_leaders(members, turn))
         if more.isEmpty():
             break
         links = links.union(more)
-        members = members.select("id", "bucket").join(connected_components(links), "id", "left")
-        members = members.withColumn("component", F.coalesce("component", "id"))
+        members = members.select("id", "doc_id", "bucket").join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        members = members.withColumn("component", F.coalesce("component", "doc_id"))
         mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         members = stored(members.join(mixed.where("low != high").select("bucket"), "bucket"))
     left = members.groupBy("id").agg(F.first("component").alias("component"))
     pairs = _pairs_with_rare_shingles(texts.join(left, "id"), percent, shingle_words)
     links = links.union(confirmed(pairs)).union(same_id)
 
-    found = classes.select("set_1", "set_2", "id").join(connected_components(links), "id", "left")
-    found = found.select("set_1", "set_2", F.coalesce("component", "id").alias("component"))
+    found = classes.select("set_1", "set_2", "doc_id").join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    found = found.select("set_1", "set_2", F.coalesce("component", "doc_id").alias("component"))
     out = sets.select("doc_id", "n", "set_1", "set_2").join(found, ["set_1", "set_2"], "left")
     component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), component)
