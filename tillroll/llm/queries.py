@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.common import read_table
 from tillroll.llm.decontamination import mark_leaks
+from tillroll.llm.host_rules import judge_by_host
 from tillroll.llm.line_dedup import drop_repeated_lines
 from tillroll.llm.line_quality import fit_quality, quality_score
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.near_dedup import near_duplicates
 from tillroll.llm.page_text import main_text
+from tillroll.llm.periodic_runs import periodic_runs
 from tillroll.llm.repeated_passages import drop_repeated_passages
 from tillroll.llm.url_rules import judge_urls
 from tillroll.llm.vector_search import nearest_vectors
@@ -84,3 +86,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the bytes and runs removed because they recur anywhere, and
     the digest of what stays."""
     return drop_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("kept")
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Per document, how many periodic runs it has, the one that holds its period
+    most often (the first of equals), and digests of all runs and of the text
+    without their repeats."""
+    docs = periodic_runs(docs.select("doc_id", "text"))
+
+    def more(best, run):
+        longer = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(longer, run).otherwise(best)
+
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.array_join(F.transform(listed, lambda r: F.concat(r, F.lit("\n"))), "")
+    docs = docs.withColumn("top", F.reduce("runs", F.get("runs", F.lit(0)), more))
+    return docs.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts behind the quality rules for every document, and whether it
+    stays. A document's source stands for its host."""
+    docs = judge_by_host(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    return docs.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                       "host_blocked", "failed")
