@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,6 +59,30 @@ def _pivots(positions: pd.Series, costs: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+#: What an edit after or before a pair of letters does to a word's length and to
+#: the pair's place.
+_MOVES = [("after", 0, 0), ("after", 1, 0), ("after", -1, 0), ("before", 0, 0), ("before", 1, 1), ("before", -1, -1)]
+
+
+def _unedited(side: Column) -> Column:
+    """Two hashes of ``word`` with one edit to come, after or before the pair of
+    letters at place ``at`` of a word of ``size`` letters.
+
+    The other side of the pair stays whole, and so does one half of the edited
+    side. Each hash leaves out one of the halves.
+    """
+    before, after = F.col("at") - 1, F.col("size") - F.col("at") - 1
+    half_before, half_after = F.floor(before / 2).cast("int"), F.floor(after / 2).cast("int")
+    none = F.lit(0)
+
+    def whole(kind: int, start: Column, end: Column) -> Column:
+        return F.xxhash64(F.lit(kind), "at", "size", F.left("word", start), F.right("word", end))
+
+    edited_after = F.array(whole(0, F.col("at") + 1 + half_after, none), whole(1, F.col("at") + 1, after - half_after))
+    edited_before = F.array(whole(2, none, F.col("size") - half_before), whole(3, half_before, F.col("size") - before))
+    return F.when(side == "after", edited_after).otherwise(edited_before)
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of distinct ``word`` values, both ways round, that
     differ by one inserted, deleted or replaced code point.
@@ -68,31 +92,32 @@ def near_words(words: DataFrame) -> DataFrame:
     equal to the third; two disjoint ones of the prefix, the rarest together, are
     its pivots. One edit leaves one of two disjoint pairs whole and moves it by at
     most one place. So of two near words, the pivots of the one whose prefix ends
-    at the rarer pair meet the other's prefix: words are joined on pair, position
-    and length, and only those that meet are compared.
+    at the rarer pair meet the other's prefix. They are joined on the pair's place,
+    the length and the letters that the edit must leave alone, at least half of
+    the word, and only words that meet are compared.
     """
     words = words.select("word", F.length("word").alias("size")).distinct()
     at = F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("at")
     grams = words.select("word", "size", at).withColumn("gram", F.substr("word", "at", F.lit(2)))
     # The letters of WORD_PATTERN make some thousands of pairs at most.
     rarity = grams.groupBy("gram").agg(F.count("*").alias("held"))
-    grams = grams.join(rarity, "gram")
-    grams = grams.groupBy("word", "size").agg(F.sort_array(F.collect_list(F.struct("held", "gram", "at"))).alias("grams"))
-    last = F.get("grams", F.lit(_PREFIX - 1))
-    grams = grams.withColumn("last", F.struct(last["held"].alias("held"), last["gram"].alias("gram")))
-    grams = grams.withColumn("grams", F.filter("grams", lambda g: F.struct(g["held"].alias("held"), g["gram"].alias("gram")) <= F.col("last")))
-    pivots = _pivots(F.col("grams.at"), F.col("grams.held")).alias("pivots")
-    grams = stored(grams.select("word", "size", "last", "grams", pivots))
-
-    prefixes = grams.select(F.col("word").alias("b"), F.col("last").alias("last_b"), F.col("size").alias("size_b"), F.inline("grams"))
-    prefixes = prefixes.select("b", "last_b", "size_b", "gram", "at")
-    pivots = grams.select("word", "size", "last", F.explode(F.arrays_zip("grams", "pivots")).alias("g")).where("g.pivots")
-    # What an edit does to the length and to a pair's place: nothing (replaced), or
-    # one more or less, if the edit stands before the pair.
-    moves = F.array(*[F.struct(F.lit(s).alias("longer"), F.lit(m).alias("later")) for s, m in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))])
-    pivots = pivots.select("word", "last", F.col("g.grams.gram").alias("gram"), F.col("g.grams.at").alias("at"), "size", F.inline(moves))
-    pivots = pivots.select("word", "last", "gram", (F.col("at") + F.col("later")).alias("at"), (F.col("size") + F.col("longer")).alias("size_b"))
-    met = pivots.join(prefixes, ["gram", "at", "size_b"]).where(F.col("last") <= F.col("last_b"))
+    # One number orders the pairs: how many words hold it, then a hash.
+    rank = F.col("held") * 2**32 + F.pmod(F.xxhash64("gram"), F.lit(2**32))
+    grams = grams.join(rarity, "gram").select("word", "size", rank.alias("rank"), "at")
+    grams = grams.groupBy("word", "size").agg(F.sort_array(F.collect_list(F.struct("rank", "at"))).alias("grams"))
+    grams = grams.withColumn("last", F.get("grams", F.lit(_PREFIX - 1))["rank"])
+    grams = grams.withColumn("grams", F.filter("grams", lambda g: g["rank"] <= F.col("last")))
+    grams = grams.withColumn("pivots", _pivots(F.col("grams.at"), F.col("grams.rank")))
+    grams = grams.select("word", "size", "last", F.explode(F.arrays_zip("grams", "pivots")).alias("g"))
+    grams = stored(grams.select("word", "size", "last", F.col("g.grams.at").alias("at"), F.col("g.pivots").alias("pivot")))
+
+    sides = F.explode(F.array(F.lit("after"), F.lit("before"))).alias("side")
+    prefixes = grams.select("word", "size", "last", "at", sides).select("word", "last", F.explode(_unedited(F.col("side"))).alias("key"))
+    moves = F.array(*[F.struct(F.lit(s).alias("side"), F.lit(n).alias("longer"), F.lit(m).alias("later")) for s, n, m in _MOVES])
+    pivots = grams.where("pivot").select("*", F.inline(moves))
+    pivots = pivots.withColumns({"at": F.col("at") + F.col("later"), "size": F.col("size") + F.col("longer")})
+    pivots = pivots.select("word", "last", F.explode(_unedited(F.col("side"))).alias("key"))
+    met = pivots.join(prefixes.toDF("b", "last_b", "key"), "key").where((F.col("last") <= F.col("last_b")) & (F.col("word") != F.col("b")))
     met = met.where(F.levenshtein("word", "b", 1) == 1)
     both = F.array(F.struct(F.col("word").alias("a"), F.col("b")), F.struct(F.col("b").alias("a"), F.col("word").alias("b")))
     return met.select(F.inline(both)).distinct()
