@@ -30,7 +30,7 @@ def brute_force_records(files):
 
 
 def brute_force_lines(files):
-    ints, decs = re.compile(ce.INTEGER_PATTERN), re.compile(ce.DECIMAL_PATTERN)
+    ints, decs = re.compile("[+-]?[0-9]+"), re.compile(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?")
     rows = []
     for _, _, header, rec in brute_force_records(files):
         d = {}
@@ -39,9 +39,9 @@ def brute_force_lines(files):
             if v in ce.NULL_TOKENS:
                 v = None
             if col in ("row_id", "quantity"):
-                v = int(v) if v is not None and ints.match(v) else None
+                v = int(v) if v is not None and ints.fullmatch(v) else None
             elif col in ("sales", "discount", "profit"):
-                v = float(v) if v is not None and decs.match(v) else None
+                v = float(v) if v is not None and decs.fullmatch(v) else None
             d[col] = v
         rows.append(d)
     return rows
@@ -78,9 +78,9 @@ FILE_B = ("Customer ID,Store Note,Order ID,Row ID,Order Date,Sales,Profit,Quanti
 
 def test_records_and_field_counts(spark):
     files = [("a.csv", FILE_A), ("b.csv", FILE_B)]
-    recs = ce.csv_records(_exports(spark, files)).where("record_number > 0")
-    got = sorted((r.file_name, r.record_number, r.fields) for r in recs.collect())
-    want = sorted((n, i, len(rec)) for n, i, _, rec in brute_force_records(files))
+    recs = ce.csv_records(_exports(spark, files))
+    got = sorted((r.file_name, r.record_number, r["values"]) for r in recs.collect())
+    want = sorted((n, i, rec) for n, i, _, rec in brute_force_records(files))
     assert got == want
     mism = ce.csv_field_count_mismatches(_exports(spark, files)).collect()
     assert [(r.file_name, r.record_number, r.fields, r.expected) for r in mism] == [("a.csv", 3, 19, 21)]
@@ -96,13 +96,25 @@ def test_fields_bind_by_header_name(spark):
     assert {r.city for r in got if r.row_id == 1} == {"Cité"}
 
 
-def test_a_broken_record_does_not_widen_the_parse(spark):
-    broken = FILE_A + b"9,SO-9" + b"," * 5000 + b"\r\n"
+def test_stray_quotes_and_line_breaks_cost_no_record(spark):
+    # A made-up export: inch marks inside plain fields, text after a quoted field,
+    # a number with a line break, blank lines, and a quote that nothing closes.
+    text = ('Row ID,Product Name,Sales,City\r\n1,Pipe 5" wide,1.5,a\r\n\r\n2,"Pipe, ""6""" wide,2,\n3,Pipe 7",3,"x\ny"\n'
+            '4,"p","12\n",b\n\n"5",,5,\n6,"open,6,c\n').encode("latin-1")
+    exports = _exports(spark, [("a.csv", text), ("empty.csv", b""), ("header.csv", b"Row ID,Sales")])
+    got = {r.row_id: (r.product_name, r.sales, r.city) for r in ce.parse_csv_exports(exports).collect()}
+    assert got == {1: ('Pipe 5" wide', 1.5, "a"), 2: ('Pipe, "6" wide', 2.0, None), 3: ('Pipe 7"', 3.0, "x\ny"),
+                   4: ("p", None, "b"), 5: (None, 5.0, None), 6: ('"open', 6.0, "c")}
+    assert ce.csv_field_count_mismatches(exports).count() == 0
+
+
+def test_a_long_field_and_a_broken_record_are_read_whole(spark):
+    long = '"' + 'word ""x"", ' * 50_000 + '"'
+    broken = FILE_A + b"9,SO-9" + b"," * 5000 + b"\r\n8," + long.encode() + b"\r\n"
     exports = _exports(spark, [("a.csv", broken), ("b.csv", FILE_B)])
-    assert ce.header_width(exports) == 21
     got = ce.parse_csv_exports(exports)
-    assert got._jdf.queryExecution().optimizedPlan().toString().count("Generate posexplode") == 1
     rows = {r.row_id: r for r in got.collect()}
+    assert rows[8].order_id == 'word "x", ' * 50_000
     assert rows[9].order_id == "SO-9" and rows[9].profit is None
     assert rows[10].profit == -1.25
 

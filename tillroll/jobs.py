@@ -17,13 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import plans
 from tillroll.functions import clip, parse_us_date, round_half_even, safe_ratio, strip_white_space
 from tillroll.operators import (
+    baskets,
     cleaning,
     cohorts,
     corrections,
+    customer_dimension,
     distributions,
     enrich,
+    forecasts,
     quality,
     ranking,
+    return_scores,
     rfm,
     summaries,
     trends,
@@ -513,3 +517,21 @@ def yearly_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.segment_migration(rfm.yearly_rfm_snapshots(clean_order_lines(spark, data_dir)))
+
+
+# --- products and customers -------------------------------------------------
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.products_bought_together(clean_order_lines(spark, data_dir))
+
+
+def product_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.product_sales_forecast(clean_order_lines(spark, data_dir))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_dimension.customer_history(clean_order_lines(spark, data_dir))
+
+
+def customer_return_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return return_scores.customer_return_scores(clean_order_lines(spark, data_dir))

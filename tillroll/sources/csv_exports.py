@@ -1,17 +1,16 @@
 """Legacy CSV exports stored whole, one file per row, parsed with Spark.
 
-A file's bytes are decoded as Latin-1 and split into physical lines; a
-running count of double quotes per file tells which line breaks sit inside a
-quoted field, so lines are regrouped into records. Each record is parsed by
-Spark's CSV parser (``from_csv``), and fields are bound to columns by the
-file's own header, so column order may differ between files, unknown columns
-are ignored and missing ones are null. Work is spread by file; a file is one
-bounded export.
+A file's bytes are decoded as Latin-1 and cut into records and fields by regular
+expressions, inside the row that holds the file. A double quote opens a quoted
+field only where a field starts, so a stray quote inside a field (``Pipe 5"``) is
+plain text. Fields are bound to columns by the file's own header: column order
+may differ between files, unknown columns are ignored and missing ones are null.
+Nothing is shuffled; a file is one bounded export.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import strip_white_space
@@ -24,97 +23,84 @@ NULL_TOKENS: list[str] = [
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# The first record that isn't blank; quoted fields may hold line breaks.
-HEADER_PATTERN = r'^[\r\n]*((?:[^"\n]++|"[^"]*+")*+)'
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+# The quantifiers never give back what they matched, so long fields need no
+# deep recursion.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
+_RECORD = rf"\n({_FIELD}(?:,{_FIELD})*+)"
+_QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"(.*+)\z'
 
 _INTEGER_COLUMNS = {"row_id", "quantity"}
 _DECIMAL_COLUMNS = {"sales", "discount", "profit"}
 
 
+def _unquoted(field: Column) -> Column:
+    """A field's value: the quoted part with doubled quotes made single, and any
+    text after it as it stands."""
+    inner, after = (F.regexp_extract(field, _QUOTED_FIELD, i) for i in (1, 2))
+    value = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)
+    return F.when(field.rlike(_QUOTED_FIELD), value).otherwise(field)
+
+
+def _field_values(record: Column) -> Column:
+    """The values of a record's fields. Each field is matched with the comma
+    before it, so that empty ones count."""
+    record = F.concat(F.lit(","), F.regexp_replace(record, r"\r\z", ""))
+    return F.transform(F.regexp_extract_all(record, F.lit(f",({_FIELD})"), F.lit(1)), _unquoted)
+
+
 def csv_records(exports: DataFrame, charset: str = "ISO-8859-1") -> DataFrame:
-    """Split each file into CSV records: ``file_name``, ``record_number``
-    (0 for the header), the record text and its field count.
+    """Every data record of the files: ``file_name``, ``record_number`` (from 1),
+    its field ``values`` and the ``header`` names of its file.
 
-    A line starts a new record when the quotes before it in the file are
-    balanced; blank lines between records are skipped; a trailing CR of a
-    CRLF record end is dropped, while line breaks inside quotes are kept.
+    Records end at LF or CRLF outside quoted fields; blank lines between them are
+    skipped. A quote that no other closes is plain text.
     """
-    text = F.decode(F.col("content"), charset)
-    lines = exports.select("file_name", F.posexplode(F.split(text, "\n", -1)).alias("line_no", "line"))
-    w = Window.partitionBy("file_name").orderBy("line_no")
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    lines = lines.withColumn(
-        "_quotes_before", F.coalesce(F.sum(quotes).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    starts = F.col("_quotes_before") % 2 == 0
-    blank = starts & F.col("line").isin("", "\r")
-    lines = lines.withColumn("_blank", blank).where(~F.col("_blank"))
-    lines = lines.withColumn("_record", F.sum(F.when(starts, 1).otherwise(0)).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    grouped = lines.groupBy("file_name", "_record").agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
-    record = F.regexp_replace(F.array_join(F.transform("_parts", lambda p: p["line"]), "\n"), r"\r\z", "")
-    out = grouped.select("file_name", (F.col("_record") - 1).cast("bigint").alias("record_number"),
-                         record.alias("record"))
-    unquoted = F.regexp_replace("record", '"[^"]*"', "")
-    return out.withColumn("fields", F.size(F.split(unquoted, ",", -1)).cast("bigint"))
+    text = F.concat(F.lit("\n"), F.decode(F.col("content"), charset))
+    records = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), F.lit(1)), lambda r: ~r.isin("", "\r"))
+    files = exports.select("file_name", records.alias("records"))
+    header = F.transform(_field_values(F.get("records", F.lit(0))), lambda h: strip_white_space(h))
+    rows = files.select("file_name", header.alias("header"), F.posexplode("records").alias("record_number", "record"))
+    return rows.where("record_number > 0").select(
+        "file_name", F.col("record_number").cast("bigint").alias("record_number"), _field_values(F.col("record")).alias("values"), "header")
 
 
 def csv_field_count_mismatches(exports: DataFrame) -> DataFrame:
     """Data records whose field count differs from their file's header."""
-    recs = csv_records(exports)
-    headers = recs.where(F.col("record_number") == 0).select("file_name", F.col("fields").alias("expected"))
-    data = recs.where(F.col("record_number") > 0)
-    return (data.join(headers, "file_name")
-                .where(F.col("fields") != F.col("expected"))
-                .select("file_name", "record_number", "fields", "expected"))
+    fields, expected = F.size("values").cast("bigint"), F.size("header").cast("bigint")
+    return csv_records(exports).where(fields != expected).select(
+        "file_name", "record_number", fields.alias("fields"), expected.alias("expected"))
 
 
-def _field_array(record, width: int):
-    schema = ", ".join(f"f{i} string" for i in range(width))
-    parsed = F.from_csv(record, schema, {"escape": '"', "mode": "PERMISSIVE"})
-    return F.array(*[parsed.getField(f"f{i}") for i in range(width)])
+def typed_field(text: Column, column: str) -> Column:
+    """A field's text as a value of the business column ``column``: missing-value
+    tokens are null; ``row_id`` and ``quantity`` must be integers, ``sales``,
+    ``discount`` and ``profit`` decimals, and other text there gives null."""
+    text = F.when(~text.isin(*NULL_TOKENS), text)
+    if column in _INTEGER_COLUMNS:
+        return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+    if column in _DECIMAL_COLUMNS:
+        return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return text.cast("string")
 
 
-def header_width(exports: DataFrame, charset: str = "ISO-8859-1") -> int:
-    """The most fields that any file's header has."""
-    header = F.regexp_extract(F.decode(F.col("content"), charset), HEADER_PATTERN, 1)
-    fields = F.size(F.split(F.regexp_replace(header, '"[^"]*"', ""), ",", -1))
-    return int(exports.agg(F.max(fields)).first()[0] or 1)
-
-
-def parse_csv_exports(exports: DataFrame, width: int | None = None, keep_source: bool = False) -> DataFrame:
+def parse_csv_exports(exports: DataFrame, keep_source: bool = False) -> DataFrame:
     """The 21 business columns of every data record, bound by header name.
 
-    Missing-value tokens become null; ``row_id`` and ``quantity`` must be
-    integers and ``sales``, ``discount`` and ``profit`` decimals, other text
-    gives null. Dates stay text. ``width`` bounds the fields per record; by
-    default it is that of the widest header, and fields beyond it have no name
-    to go by. ``keep_source`` adds each record's ``file_name`` and
-    ``record_number`` in front.
+    Values are typed by ``typed_field``; dates stay text. A short record has null
+    trailing fields, and fields beyond the header have no name to go by.
+    ``keep_source`` adds each record's ``file_name`` and ``record_number`` in front.
     """
-    width = width or header_width(exports)
-    recs = csv_records(exports).withColumn("_f", _field_array(F.col("record"), width))
-    header = F.when(F.col("record_number") == 0, F.transform("_f", lambda h: strip_white_space(h)))
-    # Records are already together by file, so the header reaches them without a join.
-    recs = recs.withColumn("_h", F.max(header).over(Window.partitionBy("file_name")))
-    data = recs.where(F.col("record_number") > 0)
     by_name = {col: header for header, col in CSV_HEADER_NAMES.items()}
+    source = ["file_name", "record_number"] if keep_source else []
     cols = []
     for col in BUSINESS_COLUMNS:
-        idx = F.array_position(F.col("_h"), F.lit(by_name[col])).cast("int")
-        raw = F.when(idx > 0, F.try_element_at(F.col("_f"), idx))
-        raw = F.when(~raw.isin(*NULL_TOKENS), raw)
-        if col in _INTEGER_COLUMNS:
-            value = F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast("bigint"))
-        elif col in _DECIMAL_COLUMNS:
-            value = F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast("double"))
-        else:
-            value = raw
-        cols.append(value.alias(col))
-    source = ["file_name", "record_number"] if keep_source else []
-    return data.select(*source, *cols)
+        at = F.array_position("header", F.lit(by_name[col])).cast("int")
+        cols.append(typed_field(F.when(at > 0, F.get("values", at - 1)), col).alias(col))
+    return csv_records(exports).select(*source, *cols)
 
 
 def csv_export_quarantine(exports: DataFrame) -> DataFrame:

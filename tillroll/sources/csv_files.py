@@ -14,10 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning
 from tillroll.schema import BUSINESS_COLUMNS, CSV_HEADER_NAMES
-from tillroll.sources.csv_exports import DECIMAL_PATTERN, INTEGER_PATTERN, NULL_TOKENS
-
-_INTEGER_COLUMNS = {"row_id", "quantity"}
-_DECIMAL_COLUMNS = {"sales", "discount", "profit"}
+from tillroll.sources.csv_exports import typed_field
 
 
 def read_sales_csv(spark: SparkSession, path: str, charset: str = "ISO-8859-1",
@@ -35,18 +32,10 @@ def read_sales_csv(spark: SparkSession, path: str, charset: str = "ISO-8859-1",
     cols = []
     for header, col in CSV_HEADER_NAMES.items():
         if header not in present:
-            cols.append(F.lit(None).cast("bigint" if col in _INTEGER_COLUMNS else
-                                         "double" if col in _DECIMAL_COLUMNS else "string").alias(col))
-            continue
-        text = F.col(f"`{present[header]}`")
-        text = F.when(~text.isin(*NULL_TOKENS), text)
-        if col in _INTEGER_COLUMNS:
-            value = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
-        elif col in _DECIMAL_COLUMNS:
-            value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+            text = F.lit(None).cast("string")
         else:
-            value = text
-        cols.append(value.alias(col))
+            text = F.col(f"`{present[header]}`")
+        cols.append(typed_field(text, col).alias(col))
     return raw.select(*cols).select(*BUSINESS_COLUMNS)
 
 
