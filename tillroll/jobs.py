@@ -32,7 +32,7 @@ from tillroll.operators import (
     summaries,
     trends,
 )
-from tillroll.schema import TEXT_COLUMNS
+from tillroll.schema import CORRECTIONS_SCHEMA, CSV_EXPORTS_SCHEMA, TEXT_COLUMNS
 from tillroll.session import ensure_checkpoint_dir, work_root
 from tillroll.sources import (
     csv_exports,
@@ -42,7 +42,7 @@ from tillroll.sources import (
     table_path,
     write_csv,
 )
-from tillroll.streaming import LineStream, landed_stream
+from tillroll.streaming import LineStream, SalesHistory, landed_stream
 
 
 def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -511,6 +511,17 @@ def late_arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream(spark, data_dir, "late_arriving_lines", ("late",)).late_lines()
 
 
+def unified_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in what has landed of all three feeds since the last call, and return
+    the corrected history of store and export lines."""
+    feeds = {
+        "store_lines": landed_stream(spark, table_path(data_dir, "order_lines")),
+        "export_lines": landed_stream(spark, table_path(data_dir, "csv_exports"), schema=CSV_EXPORTS_SCHEMA),
+        "restatements": landed_stream(spark, table_path(data_dir, "line_corrections"), schema=CORRECTIONS_SCHEMA),
+    }
+    return SalesHistory(spark, output_dir(spark, data_dir, "sales_history")).run(**feeds)
+
+
 def yearly_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.yearly_rfm_snapshots(clean_order_lines(spark, data_dir))
 

@@ -82,6 +82,8 @@ CLEAN_SCHEMA = _fields(
     + [("order_year", _LONG), ("order_month", _DATE), ("order_yearmonth", _TEXT), ("ship_days", _LONG)]
 )
 
+CSV_EXPORTS_SCHEMA = _fields([("file_name", _TEXT), ("exported_at", T.TimestampType()), ("content", T.BinaryType())])
+
 CORRECTIONS_SCHEMA = _fields([
     ("correction_id", _LONG), ("row_id", _LONG), ("changed_at", T.TimestampType()),
     ("change_type", _TEXT), ("sales", _DOUBLE), ("quantity", _LONG), ("discount", _DOUBLE),

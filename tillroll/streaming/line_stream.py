@@ -21,6 +21,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions import money, month_number, utc_date, utc_micros_of_date
 from tillroll.functions.numeric import MONEY_TYPE
@@ -35,10 +36,11 @@ RFM_KEYS = ["customer_id", "customer_name", "segment"]
 _LATE_AFTER_MICROS = 720 * 3600 * 1_000_000
 
 
-def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed order lines as a stream. ``path`` is a folder of landed Parquet
-    files, or one Parquet file (then its folder is watched for that name)."""
-    reader = spark.readStream.schema(LANDED_SCHEMA)
+def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                  schema: StructType = LANDED_SCHEMA) -> DataFrame:
+    """A landed table as a stream, by default the order lines. ``path`` is a folder
+    of Parquet files, or one Parquet file (then its folder is watched for that name)."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if "://" not in path and os.path.isfile(path):
