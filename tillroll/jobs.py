@@ -17,16 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import plans
 from tillroll.functions import clip, parse_us_date, round_half_even, safe_ratio, strip_white_space
 from tillroll.operators import (
+    as_reported,
     baskets,
     cleaning,
     cohorts,
     corrections,
+    cube,
     customer_dimension,
     distributions,
     enrich,
     forecasts,
+    level_shifts,
     quality,
     ranking,
+    reach,
     return_scores,
     rfm,
     summaries,
@@ -546,3 +550,29 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_return_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return return_scores.customer_return_scores(clean_order_lines(spark, data_dir))
+
+
+def sales_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return level_shifts.sales_level_shifts(clean_order_lines(spark, data_dir))
+
+
+# --- dashboards and past reports --------------------------------------------
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cube.sales_cube(clean_order_lines(spark, data_dir))
+
+
+def customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored daily summaries up to date and answer every span of
+    months from them."""
+    lines = clean_order_lines(spark, data_dir)
+    return reach.monthly_reach(reach.add_to_reach(spark, output_dir(spark, data_dir, "daily_reach"), lines))
+
+
+def sales_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    return as_reported.sales_as_reported(read_order_lines(spark, data_dir), read_line_corrections(spark, data_dir))
+
+
+def gap_filled_monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month-grain trend table where missing months count as months without sales."""
+    return trends.monthly_features(clean_order_lines(spark, data_dir), on_gap="fill")

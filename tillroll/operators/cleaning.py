@@ -63,6 +63,13 @@ def ship_days(df: DataFrame) -> DataFrame:
     return df.withColumn("ship_days", F.datediff("ship_date", "order_date").cast("bigint"))
 
 
+def arrivals(landed: DataFrame) -> DataFrame:
+    """Distinct cleaned lines, as in ``clean_lines``, with the earliest time at
+    which one of their copies landed (``first_ingested_at``)."""
+    df = trim_text(parse_dates(landed.select(*BUSINESS_COLUMNS, "ingested_at")))
+    return df.groupBy(*BUSINESS_COLUMNS).agg(F.min("ingested_at").alias("first_ingested_at"))
+
+
 def clean_lines(landed: DataFrame) -> DataFrame:
     """The clean line table (25 columns) from landed order lines.
 

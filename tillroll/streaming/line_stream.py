@@ -139,8 +139,7 @@ class LineStream:
     @staticmethod
     def clean_batch(landed: DataFrame) -> DataFrame:
         """Distinct clean lines of a batch with their earliest arrival."""
-        df = cleaning.trim_text(cleaning.parse_dates(landed.select(*BUSINESS_COLUMNS, "ingested_at")))
-        df = df.groupBy(*BUSINESS_COLUMNS).agg(F.min("ingested_at").alias("first_ingested_at"))
+        df = cleaning.arrivals(landed)
         # Hashes skip nulls, so where they stand is hashed too.
         every = [x for c in BUSINESS_COLUMNS for x in (F.col(c).isNull(), F.col(c))]
         df = df.withColumns({"hash_1": F.xxhash64(*every), "hash_2": F.xxhash64(F.lit(1), *every)})
