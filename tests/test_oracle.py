@@ -9,11 +9,15 @@ import pytest
 from compare import assert_same
 from tillroll import jobs
 from tillroll.operators import (
+    baskets_sql,
     cleaning_sql,
     cohorts_sql,
     corrections_sql,
+    cube_sql,
+    customer_dimension_sql,
     distributions_sql,
     enrich_sql,
+    forecasts_sql,
     quality_sql,
     rfm_sql,
     summaries_sql,
@@ -22,6 +26,11 @@ from tillroll.operators import (
 from tillroll.streaming import line_stream_sql
 
 CASES = {
+    "products_bought_together": (jobs.products_bought_together, baskets_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "product_sales_forecast": (jobs.product_sales_forecast, forecasts_sql.PRODUCT_SALES_FORECAST_SQL),
+    "customer_history": (jobs.customer_history, customer_dimension_sql.CUSTOMER_HISTORY_SQL),
+    "sales_cube": (jobs.sales_cube, cube_sql.SALES_CUBE_SQL),
+    "streaming_customer_rfm": (jobs.streaming_customer_rfm, rfm_sql.CUSTOMER_RFM_SQL),
     "parse_order_dates": (jobs.parse_order_dates, cleaning_sql.PARSE_ORDER_DATES_SQL),
     "trim_text_columns": (jobs.trim_text_columns, cleaning_sql.TRIM_TEXT_COLUMNS_SQL),
     "drop_duplicate_lines": (jobs.drop_duplicate_lines, cleaning_sql.DROP_DUPLICATE_LINES_SQL),

@@ -11,6 +11,7 @@ wrote.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +38,7 @@ from tillroll.operators import (
     trends,
 )
 from tillroll.schema import CORRECTIONS_SCHEMA, CSV_EXPORTS_SCHEMA, TEXT_COLUMNS
-from tillroll.session import ensure_checkpoint_dir, work_root
+from tillroll.session import ensure_checkpoint_dir, new_run_dir, work_root
 from tillroll.sources import (
     csv_exports,
     read_csv_exports,
@@ -68,12 +69,10 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean line table materialized once with a reliable checkpoint, for
-    jobs whose plan reads the lines in many branches around eager steps (the
-    enrichment joins around customer scoring). Costs one write of the table;
-    other jobs recompute the lines instead."""
-    ensure_checkpoint_dir(spark)
-    return clean_order_lines(spark, data_dir).checkpoint(eager=True)
+    """The clean line table written once as Parquet, for jobs whose plan reads
+    some columns of the lines in many branches around eager steps (the enrichment
+    joins around customer scoring). Other jobs recompute the lines instead."""
+    return plans.materialize_lines(clean_order_lines(spark, data_dir), new_run_dir(spark, "clean-lines"))
 
 
 # --- summaries ------------------------------------------------------------
@@ -385,12 +384,24 @@ def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the flat dashboard extract, write it as CSV with a header to its
     output folder, and return the extract."""
-    ensure_checkpoint_dir(spark)
-    extract = enrich.dashboard_extract(shared_clean_lines(spark, data_dir)).checkpoint(eager=True)
-    write_csv(extract, output_dir(spark, data_dir, "dashboard_data"))
+    return _exported(shared_clean_lines(spark, data_dir), output_dir(spark, data_dir, "dashboard_data"))
+
+
+def _exported(lines: DataFrame, path: str) -> DataFrame:
+    """The extract of ``lines``, computed once into a typed table beside the CSV
+    folder at ``path`` and copied there from it."""
+    extract = _written(enrich.dashboard_extract(lines), f"{path}_table")
+    write_csv(extract, path)
     return extract
 
 
+def corrected_dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard extract of the corrected lines, in an output folder of its
+    own, so dashboards show restated revenue."""
+    lines = plans.materialize_lines(corrected_lines(spark, data_dir), new_run_dir(spark, "corrected-lines"))
+    return _exported(lines, output_dir(spark, data_dir, "corrected_dashboard_data"))
+
+
 def segment_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.segment_revenue_by_region(enrich.dashboard_extract(shared_clean_lines(spark, data_dir)))
 
@@ -409,7 +420,9 @@ def corrected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the line table with all restatements merged, and return it."""
+    """Write the line table with all restatements merged, and beside it the
+    restatements whose line id never landed; return the lines."""
+    _written(orphan_corrections(spark, data_dir), output_dir(spark, data_dir, "orphan_corrections"))
     return _written(corrected_lines(spark, data_dir), output_dir(spark, data_dir, "corrected_lines"))
 
 
@@ -447,7 +460,9 @@ def csv_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the CSV exports into clean lines, write them (Parquet) to their
-    output folder and return the written table."""
+    output folder, and beside them the records with a wrong number of fields;
+    return the lines."""
+    _written(csv_field_count_mismatches(spark, data_dir), output_dir(spark, data_dir, "csv_field_count_mismatches"))
     path = output_dir(spark, data_dir, "csv_export_lines")
     csv_export_lines(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -482,11 +497,12 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streams ----------------------------------------------------------------
 
-def _stream(spark: SparkSession, data_dir: str, label: str, aggregates: tuple[str, ...]) -> LineStream:
+def _stream(spark: SparkSession, data_dir: str, label: str, aggregates: tuple[str, ...],
+            after_batch: Callable[[LineStream], None] | None = None) -> LineStream:
     """Run a line stream over the landed order lines until everything landed
     so far is processed, in the job's output folder; a second
     call resumes where the first ended."""
-    stream = LineStream(spark, output_dir(spark, data_dir, label), aggregates)
+    stream = LineStream(spark, output_dir(spark, data_dir, label), aggregates, after_batch)
     stream.run(landed_stream(spark, table_path(data_dir, "order_lines")))
     return stream
 
@@ -507,6 +523,26 @@ def streaming_rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream(spark, data_dir, "streaming_rfm_metrics", ("customers",)).rfm_metrics()
 
 
+def streaming_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and label all customers anew after every load, since one line can
+    move everybody's quintiles, and keep the current customer table. While too few
+    customers have landed to be scored, loading goes on without a table."""
+    path, current = output_dir(spark, data_dir, "current_customer_rfm"), {}
+
+    def rescore(stream: LineStream) -> None:
+        current.clear()
+        try:
+            current["table"] = _written(rfm.scored_customers(stream.rfm_metrics()), path)
+        except ranking.DuplicateEdgesError:
+            return
+
+    stream = _stream(spark, data_dir, "streaming_customer_rfm", ("customers",), rescore)
+    # Nothing new, or no scores for all that has landed: the latter fails here.
+    if "table" not in current:
+        current["table"] = _written(rfm.scored_customers(stream.rfm_metrics()), path)
+    return current["table"]
+
+
 def streaming_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream(spark, data_dir, "streaming_cohort_counts", ("cohorts",)).cohort_counts()
 

@@ -40,6 +40,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
+def broadcast_if_few(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, so that a
+    large table need not be shuffled to meet it. Counts up to that many rows."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def fail_when(df: DataFrame, condition: Column, message: str) -> DataFrame:
     """Make any action on ``df`` raise ``message`` when ``condition`` holds.
 

@@ -96,10 +96,10 @@ def margin_density(lines: DataFrame, grid: int = 200, bins: int = 60, lo: float
     ``h = s n^(-1/5)``, on ``grid`` even points from the minimum to the
     maximum; ``scaled_density`` puts it on the ``bins``-bin count scale. No
     rows when fewer than two values or no spread. Exact: every value meets
-    every grid point within 39 bandwidths."""
+    every grid point within 39 bandwidths, equal values once with their number."""
     x = clipped_margins(lines, lo, hi)
     stats = _density_stats(x, bins)
-    return _kernel_sum(x.withColumn("_w", F.lit(1.0)), stats, grid)
+    return _kernel_sum(x.groupBy("x").agg(F.count("*").cast("double").alias("_w")), stats, grid)
 
 
 def binned_margin_density(lines: DataFrame, grid: int = 200, bins: int = 60, lo: float = -1.0,

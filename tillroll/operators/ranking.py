@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.common import null_safe_join, with_scalars
+from tillroll.operators.common import broadcast_if_few, null_safe_join, with_scalars
 from tillroll.session import ensure_checkpoint_dir, shuffle_partitions
 
 
@@ -139,7 +139,7 @@ def quantile_bin_table(df: DataFrame, value_col: str, out: str, q: int = 5, by:
               .agg(F.count(F.lit(1)).alias("_cnt")))
     pos = running_before(vals, [F.col(value_col).asc()], keys, "_cnt", "_before", n_buckets)
     nstats = pos.groupBy(*keys).agg(F.sum("_cnt").cast("bigint").alias("_n"))
-    with_n = null_safe_join(pos, nstats, keys) if keys else with_scalars(pos, nstats)
+    with_n = null_safe_join(pos, broadcast_if_few(nstats), keys) if keys else with_scalars(pos, nstats)
     _check_edges(with_n, value_col, keys, q, on_duplicate_edges)
     b = _bin_expr(F.col("_before"), F.col("_n"), q)
     if reverse:
@@ -179,7 +179,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], names
               .agg(F.count(F.lit(1)).alias("_cnt")))
     pos = running_before(vals, [F.col(value_col).asc()], keys, "_cnt", "_before", n_buckets)
     nstats = pos.groupBy(*keys).agg(F.sum("_cnt").cast("bigint").alias("_n"))
-    with_n = null_safe_join(pos, nstats, keys) if keys else with_scalars(pos, nstats)
+    with_n = null_safe_join(pos, broadcast_if_few(nstats), keys) if keys else with_scalars(pos, nstats)
     n = F.col("_n")
 
     def covers(j):

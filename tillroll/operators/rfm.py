@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import money_sum, round_half_even
+from tillroll.functions import money, money_sum, round_half_even
 from tillroll.functions.numeric import MONEY_TYPE
 from tillroll.operators.common import not_null, null_safe_join, with_scalars
 from tillroll.operators.ranking import bin_of_position, positions, quantile_bin_table
@@ -89,7 +89,8 @@ def rfm_scores(metrics: DataFrame, by=CUSTOMER_KEYS, q: int = 5, on_duplicate_ed
     ranked = frequency_rank(metrics, keys, n_buckets, parts)
     if parts:
         n_freq = ranked.groupBy(*parts).agg(F.count("frequency_rank").alias("_nf"))
-        ranked = null_safe_join(ranked, n_freq, parts)
+        # One row per calendar year: the customers stay where they are.
+        ranked = null_safe_join(ranked, F.broadcast(n_freq), parts)
     else:
         ranked = with_scalars(ranked, ranked.agg(F.count("frequency_rank").alias("_nf")))
     scored = ranked.withColumn(
@@ -144,7 +145,12 @@ CUSTOMER_RFM_COLUMNS = [
 
 def customer_rfm(lines: DataFrame, on_duplicate_edges: str = "error", n_buckets: int | None = None) -> DataFrame:
     """The 15-column customer table: metrics, scores, code, sum and label."""
-    scored = rfm_scores(rfm_metrics(lines), on_duplicate_edges=on_duplicate_edges, n_buckets=n_buckets)
+    return scored_customers(rfm_metrics(lines), on_duplicate_edges, n_buckets)
+
+
+def scored_customers(metrics: DataFrame, on_duplicate_edges: str = "error", n_buckets: int | None = None) -> DataFrame:
+    """The customer table from metrics that are already at hand."""
+    scored = rfm_scores(metrics, on_duplicate_edges=on_duplicate_edges, n_buckets=n_buckets)
     return rfm_segments(scored).select(*CUSTOMER_RFM_COLUMNS)
 
 
@@ -186,7 +192,7 @@ def yearly_rfm_metrics(lines: DataFrame, by=CUSTOMER_KEYS) -> DataFrame:
     grouped = dated.where(not_null(*keys))
     per_year = grouped.groupBy(*keys, "_year").agg(
         F.max("order_date").alias("_last"), F.min("order_date").alias("_first"),
-        F.sum(F.col("sales").try_cast(MONEY_TYPE)).alias("_sales"))
+        F.sum(money("sales")).alias("_sales"))
     first_order_year = (grouped.where(not_null("order_id")).groupBy(*keys, "order_id")
                                .agg(F.min("_year").alias("_year")))
     new_orders = first_order_year.groupBy(*keys, "_year").agg(F.count(F.lit(1)).alias("_new_orders"))

@@ -88,14 +88,16 @@ def check_months(lines: DataFrame) -> None:
         raise ValueError(f"order months are not contiguous; missing: {months}")
 
 
-def feature_stage(lines: DataFrame, out_dir: str, fmt: str = "csv",
-                  monthly: DataFrame | None = None) -> DataFrame:
+def feature_stage(lines: DataFrame, out_dir: str, fmt: str = "csv", monthly: DataFrame | None = None,
+                  enriched: DataFrame | None = None) -> DataFrame:
     """Write orders_enriched and monthly_features; fails before writing
-    either when a month is missing."""
-    check_months(lines)
-    monthly = monthly if monthly is not None else _kept(trends.monthly_features(lines))
+    either when a month is missing. A given ``monthly`` has been checked."""
+    if monthly is None:
+        check_months(lines)
+        monthly = _kept(trends.monthly_features(lines))
     n_months = _write_counted(monthly, f"{out_dir}/monthly_features", fmt)
-    n_lines = _write_counted(enrich.orders_enriched(lines, monthly), f"{out_dir}/orders_enriched", fmt)
+    enriched = enriched if enriched is not None else enrich.orders_enriched(lines, monthly)
+    n_lines = _write_counted(enriched, f"{out_dir}/orders_enriched", fmt)
     return _summary(_spark(lines), [("orders_enriched", n_lines), ("monthly_features", n_months)])
 
 
@@ -117,10 +119,10 @@ def customer_stage(lines: DataFrame, out_dir: str, fmt: str = "csv",
 
 
 def dashboard_stage(lines: DataFrame, out_dir: str, customer_table: DataFrame | None = None,
-                    monthly: DataFrame | None = None) -> DataFrame:
+                    monthly: DataFrame | None = None, enriched: DataFrame | None = None) -> DataFrame:
     """Write the flat dashboard extract as CSV with a header
     (``out_dir/dashboard_data``)."""
-    extract = enrich.dashboard_extract(lines, customer_table, monthly)
+    extract = enrich.dashboard_extract(lines, customer_table, monthly, enriched)
     n = _write_counted(extract, f"{out_dir}/dashboard_data", "csv")
     return _summary(_spark(lines), [("dashboard_data", n)])
 
@@ -139,18 +141,20 @@ def run_all_stages(lines: DataFrame, out_dir: str, fmt: str = "csv",
     parts = []
     if "explore" in stages:
         parts.append(explore_stage(shared, out_dir, fmt))
-    monthly = table = None
+    monthly = table = enriched = None
     if "features" in stages or "export" in stages:
         check_months(shared)
         monthly = trends.monthly_features(shared).checkpoint(eager=True)
     if "customers" in stages or "export" in stages:
         table = rfm.customer_rfm(shared).checkpoint(eager=True)
+    if "features" in stages and "export" in stages:
+        enriched = materialize_lines(enrich.orders_enriched(shared, monthly), f"{out_dir}/_orders_enriched")
     if "features" in stages:
-        parts.append(feature_stage(shared, out_dir, fmt, monthly))
+        parts.append(feature_stage(shared, out_dir, fmt, monthly, enriched))
     if "customers" in stages:
         parts.append(customer_stage(shared, out_dir, fmt, table))
     if "export" in stages:
-        parts.append(dashboard_stage(shared, out_dir, table, monthly))
+        parts.append(dashboard_stage(shared, out_dir, table, monthly, enriched))
     out = _summary(spark, [])
     for p in parts:
         out = out.unionByName(p)

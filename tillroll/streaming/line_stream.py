@@ -17,7 +17,7 @@ checkpoint, so a stopped stream resumes where it left off.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,12 +55,15 @@ def _money(c: str):
 
 class LineStream:
     """A continuously loaded clean line table under ``root`` and the
-    aggregates chosen in ``aggregates`` (see ``AGGREGATES``)."""
+    aggregates chosen in ``aggregates`` (see ``AGGREGATES``). ``after_batch`` is
+    called once a batch is stored; it may run again for the same batch."""
 
-    def __init__(self, spark: SparkSession, root: str, aggregates: Iterable[str] = AGGREGATES):
+    def __init__(self, spark: SparkSession, root: str, aggregates: Iterable[str] = AGGREGATES,
+                 after_batch: Callable[[LineStream], None] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.aggregates = tuple(aggregates)
+        self.after_batch = after_batch
         unknown = set(self.aggregates) - set(AGGREGATES)
         if unknown:
             raise ValueError(f"unknown aggregates: {sorted(unknown)}")
@@ -187,6 +190,8 @@ class LineStream:
             # Every copy counts: a later batch may hold the earlier arrival.
             self._write(batch.where(not_null("order_date")).select(
                 "hash_1", "hash_2", "row_id", "order_date", "first_ingested_at"), "arrivals", batch_id)
+        if self.after_batch:
+            self.after_batch(self)
 
     # --- running -----------------------------------------------------------
 
