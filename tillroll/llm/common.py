@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.session import ensure_checkpoint_dir, new_run_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
@@ -24,6 +24,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored_columns(df: DataFrame) -> DataFrame:
+    """Like ``stored``, but as a compressed Parquet table: smaller on disk, and
+    later steps read only the columns they need."""
+    path = new_run_dir(df.sparkSession, "table")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """``df`` stored, with a broadcast hint if it has at most ``max_rows`` rows;
     larger tables are left to a shuffled join."""

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import LOWER, UPPER, stored
+from tillroll.llm.common import LOWER, UPPER, stored_columns
 from tillroll.llm.components import connected_components
 
 _LOWER = bytes.maketrans(UPPER.encode(), LOWER.encode())
@@ -179,8 +179,9 @@ def _pairs_with_rare_shingles(texts: DataFrame, percent: int, size: int) -> Data
     def shingles(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(t, size).view(np.int64) for t in texts])
 
-    rows = texts.select("id", "component", shingles("text").alias("all"))
-    rows = stored(rows.select("id", "component", F.size("all").alias("n"), F.explode("all").alias("shingle")))
+    # Kept as one array a set: a row for each shingle would take several times the room.
+    rows = stored_columns(texts.select("id", "component", shingles("text").alias("all")))
+    rows = rows.select("id", "component", F.size("all").alias("n"), F.explode("all").alias("shingle"))
     held = rows.groupBy("shingle").count().where("count > 1")
     rows = rows.join(held, "shingle")
     rarest = Window.partitionBy("id").orderBy("count", "shingle")
@@ -217,22 +218,22 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     sets = docs.select("doc_id", "version", _sketcher(shingle_words)("text").alias("s"))
-    sets = stored(sets.select("doc_id", "version", "s.*"))
+    sets = stored_columns(sets.select("doc_id", "version", "s.*"))
     linked = sets.where("n > 0 and doc_id is not null")
     first = F.min(F.struct("doc_id", "version")).alias("first")
     classes = linked.groupBy("set_1", "set_2").agg(first, F.first("n").alias("n"), F.first("sketch").alias("sketch"))
-    classes = stored(classes.select("set_1", "set_2", F.monotonically_increasing_id().alias("id"), "first.doc_id", "first.version", "n", "sketch"))
+    classes = stored_columns(classes.select("set_1", "set_2", F.monotonically_increasing_id().alias("id"), "first.doc_id", "first.version", "n", "sketch"))
     several = linked.groupBy("doc_id").agg(F.min("set_1").alias("low"), F.max("set_1").alias("high")).where("low != high")
     same_id = linked.join(several, "doc_id").select("set_1", "set_2", F.col("doc_id").alias("a"))
     same_id = same_id.join(classes, ["set_1", "set_2"]).select("a", F.col("doc_id").alias("b"))
 
     members = classes.select("id", "doc_id", F.explode(_bands(F.col("sketch"))).alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = stored(members.join(shared, "bucket").withColumn("component", F.col("doc_id")))
+    members = stored_columns(members.join(shared, "bucket").withColumn("component", F.col("doc_id")))
 
     sketches = classes.join(members.select("id").distinct(), "id", "left_semi").select("id", "doc_id", "version", "n", "sketch")
     texts = docs.join(sketches.select("id", "doc_id", "version"), ["doc_id", "version"])
-    texts = stored(texts.select("id", "text").dropDuplicates(["id"]))
+    texts = stored_columns(texts.select("id", "text").dropDuplicates(["id"]))
     sketches = sketches.drop("version")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -242,7 +243,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
         for side in "ab":
             pairs = pairs.join(texts.toDF(side, f"text_{side}"), side)
         pairs = pairs.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "text_a", "text_b")
-        return stored(pairs.mapInPandas(_confirmed(percent, shingle_words), "a bigint, b bigint"))
+        return stored_columns(pairs.mapInPandas(_confirmed(percent, shingle_words), "a bigint, b bigint"))
 
     links = members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
     for turn in range(turns):
@@ -253,7 +254,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
         members = members.select("id", "doc_id", "bucket").join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
         members = members.withColumn("component", F.coalesce("component", "doc_id"))
         mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        members = stored(members.join(mixed.where("low != high").select("bucket"), "bucket"))
+        members = stored_columns(members.join(mixed.where("low != high").select("bucket"), "bucket"))
     left = members.groupBy("id").agg(F.first("component").alias("component"))
     pairs = _pairs_with_rare_shingles(texts.join(left, "id"), percent, shingle_words)
     links = links.union(confirmed(pairs)).union(same_id)
