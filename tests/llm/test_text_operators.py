@@ -235,6 +235,21 @@ def test_page_text_keeps_the_article_only(spark):
     assert page_blocks(None) == []
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div class='has-sidebar'><article><p>Kept</article></div><div class='sidebar'><article>Teaser</article></div>", "Kept"),
+    ("<article><a title='it's'>One</a> link <b title=\"a > b\">isn't</b> lost</article><footer>It's over</footer>", "One link isn't lost"),
+    ("<article><div class='related-work'>Earlier work</div><div class='related-posts'>More</div></article>", "Earlier work"),
+    ("<article>Let <math><mi>x</mi> = 1</math>.</article>", "Let x = 1."),
+    ("<form id=page><div class='banner modal'><main>Text<form>Name</form></main></div></form>", "Text"),
+    ("<main>Text<section class=comments><article>First!</article></section></main>", "Text"),
+    ("<p class=x title=\"open>A<p>B", "A\n\nB"),
+])
+def test_page_text_of_ordinary_and_broken_markup(html, text):
+    blocks = page_blocks(html)
+    best = max(part for _, part, _ in blocks)
+    assert "\n\n".join(t for _, part, t in blocks if part == best) == text
+
+
 def test_vector_search_finds_nearly_all_neighbours(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(900, 16)).astype(np.float32)

@@ -18,9 +18,9 @@ from tillroll.llm.common import broadcast_if_small, with_outputs
 from tillroll.llm.url_rules import url_host
 
 #: Elements whose content is never read as text, up to their end tag.
-HIDDEN = "script|style|noscript|template|title|textarea|svg|iframe|object|select|button|math|audio|video|canvas"
+HIDDEN = "script|style|noscript|template|title|textarea|svg|iframe|object|select|button|audio|video|canvas"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|<[a-z!/][^<>]*$",
+    rf"<!--.*?(?:-->|$)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-z][\w:-]*)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>|<[!?/][^>]*>|<[a-z!/][^<>]*$",
     re.S | re.I,
 )
 BLOCKS = frozenset(
@@ -40,20 +40,39 @@ SIDE_WORDS = frozenset(
     "pagination popup promo promotion recommended related replies respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget widgets".split()
 )
+#: Parts that can hold articles of their own, which are not the page's: teasers and
+#: what readers write.
+TEASER_WORDS = frozenset(
+    "ad ads adv advert adverts advertisement advertising comment comments disqus promo promotion recommended related replies respond sidebar "
+    "sponsor sponsored widget widgets".split()
+)
+#: Names such as has-sidebar tell of the layout around them, not of a side part.
+LAYOUT_WORDS = frozenset("has hide hides no show shows with without".split())
+#: These words name a side part alone or with one of the others: related-posts, but
+#: not related-work.
+LINK_WORDS = frozenset(["related", "recommended"])
+LINKED = frozenset("articles box content items links list news pages posts products reading section stories topics videos".split())
 MAIN_ELEMENTS = frozenset(["article", "main"])
-SIDE, OPEN, MAIN = 0, 1, 2
+#: LOOSE parts are sides too, but an article within them is the page's.
+LOOSE, SIDE, OPEN, MAIN = -1, 0, 1, 2
 
 
 def _part(tag: str, attributes: str, above: int) -> tuple[str, int]:
     """An element's name in the style tree, and the part of the page it is in."""
-    words = sorted({w for m in _ATTRIBUTE.finditer(attributes) for w in _STYLE_WORD.findall((m[1] or m[2] or m[3] or "").lower())}) if attributes else []
-    if above == SIDE or tag in SIDE_ELEMENTS or (tag == "header" and above != MAIN):
-        part = SIDE
-    elif tag in MAIN_ELEMENTS:
+    styles = [_STYLE_WORD.findall(s) for m in _ATTRIBUTE.finditer(attributes) for s in (m[1] or m[2] or m[3] or "").lower().split()] if attributes else []
+    side = {w for words in styles if words and words[0] not in LAYOUT_WORDS for w in SIDE_WORDS.intersection(words)
+            if w not in LINK_WORDS or len(words) == 1 or not LINKED.isdisjoint(words)}
+    if tag == "main" or (tag == "article" and above != SIDE and TEASER_WORDS.isdisjoint(side)):
         part = MAIN
+    elif above <= SIDE:
+        part = SIDE if not TEASER_WORDS.isdisjoint(side) else above
+    elif tag in SIDE_ELEMENTS or (tag == "header" and above != MAIN):
+        part = LOOSE if tag == "form" else SIDE
+    elif side and tag not in ("html", "body"):
+        part = SIDE if not TEASER_WORDS.isdisjoint(side) else LOOSE
     else:
-        part = SIDE if tag not in ("html", "body") and not SIDE_WORDS.isdisjoint(words) else above
-    return ".".join([tag, *words]), part
+        part = above
+    return ".".join([tag, *sorted({w for words in styles for w in words})]), part
 
 
 def page_blocks(page: str | None) -> list[tuple[str, int, str]]:
@@ -66,7 +85,7 @@ def page_blocks(page: str | None) -> list[tuple[str, int, str]]:
     def flush() -> None:
         text = " ".join(unescape("".join(words)).split())
         if text:
-            blocks.append((stack[-1][1], stack[-1][2], text))
+            blocks.append((stack[-1][1], max(stack[-1][2], SIDE), text))
         words.clear()
 
     at = 0
@@ -137,7 +156,8 @@ def main_text(pages: DataFrame, min_importance: float = 0.4, min_pages: int = 5)
     Left out are elements that name themselves as a menu, footer, sidebar,
     notice, advert, form or comments, and branches whose importance in the style
     tree of the URL's host is below ``min_importance``, if at least ``min_pages``
-    pages show it. If a page has an article or main element, only that is read.
+    pages show it. A main element, and an article outside teasers and comments, is
+    read whatever the elements around it are called. If a page has an article or main element, only that is read.
     A null page has an empty text; a null URL belongs to the empty host.
     """
     weak = style_tree(pages).where((F.col("pages") >= min_pages) & (F.col("importance") < min_importance))
