@@ -250,9 +250,10 @@ def test_page_text_of_ordinary_and_broken_markup(html, text):
     assert "\n\n".join(t for _, part, t in blocks if part == best) == text
 
 
-def test_vector_search_finds_nearly_all_neighbours(spark):
+@pytest.mark.parametrize("size", [1.0, 1e25])
+def test_vector_search_finds_nearly_all_neighbours(spark, size):
     rng = np.random.default_rng(1)
-    x = rng.normal(size=(900, 16)).astype(np.float32)
+    x = (rng.normal(size=(900, 16)) * size).astype(np.float32)
     x[100:160] = x[100]
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(2000, None), (2001, [0.0] * 16), (2002, [float("nan")] * 16), (2003, [None] + [1.0] * 15), (None, [1.0] * 16)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")

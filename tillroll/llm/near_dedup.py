@@ -197,7 +197,7 @@ def _pairs_with_rare_shingles(texts: DataFrame, percent: int, size: int) -> Data
     return pairs.select(F.col("id").alias("a"), "b").distinct()
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5, turns: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5, turns: int = 6) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
 
     Two documents are linked if the Jaccard similarity of their sets of word

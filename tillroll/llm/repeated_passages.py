@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import stored
+from tillroll.llm.common import stored_columns
 
 #: A passage of ``SPAN`` bytes is filed under the smallest fingerprint of 8 bytes
 #: that starts within its first ``REACH`` bytes, its anchor.
@@ -192,7 +192,7 @@ def _packed(text: Column) -> Column:
     return packed(text)
 
 
-def drop_repeated_passages(docs: DataFrame, span: int = 200, batch_bytes: int = 4_000_000) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, span: int = 200, batch_bytes: int = 1_900_000) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed), and the
     ``kept`` bytes of every document with their ``kept_sha256``.
 
@@ -211,7 +211,7 @@ def drop_repeated_passages(docs: DataFrame, span: int = 200, batch_bytes: int =
         raise ValueError(f"span must be at least {REACH + GRAM}")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     batches = max(1, -(-size // batch_bytes))
-    parts = max(1, batches // 4)
+    parts = max(1, batches // 8)
     batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)).alias("batch")
     docs = docs.select("doc_id", batch, _packed(F.col("text")).alias("packed"))
 
@@ -249,9 +249,9 @@ def drop_repeated_passages(docs: DataFrame, span: int = 200, batch_bytes: int =
         return pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"]).astype({"doc_id": "Int64"})
 
     grouped = docs.groupBy("batch")
-    known = stored(grouped.applyInPandas(contexts, KEYS).groupBy("part").applyInPandas(_index, CODES))
+    known = stored_columns(grouped.applyInPandas(contexts, KEYS).groupBy("part").applyInPandas(_index, CODES))
     again = grouped.cogroup(known.groupBy("batch")).applyInPandas(edges, KEYS).groupBy("part").applyInPandas(_index, CODES)
     # In the second round a key has one context, so the code only says "twice".
-    known = known.withColumn("round", F.lit(1)).union(stored(again).withColumn("round", F.lit(2)))
+    known = known.withColumn("round", F.lit(1)).union(stored_columns(again).withColumn("round", F.lit(2)))
     result = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, kept_sha256 string"
     return grouped.cogroup(known.groupBy("batch")).applyInPandas(cut, result)

@@ -15,10 +15,15 @@ DEGREE, ROOM = 32, 64
 STARTS = 32
 
 
+def _scaled(x: np.ndarray) -> np.ndarray:
+    """``x`` with its largest part at 1: squares then fit into single precision."""
+    return x / max(np.abs(x).max(initial=0.0), np.finfo(float).tiny)
+
+
 def _flat(x: np.ndarray) -> np.ndarray:
     """Vectors with one more component that gives all the same length, so that
     the smallest distance to a query is its largest inner product."""
-    x = x.astype(np.float32)
+    x = _scaled(x).astype(np.float32)
     square = (x * x).sum(axis=1)
     return np.hstack([x, np.sqrt(np.maximum(square.max(initial=0) - square, 0))[:, None]]).astype(np.float32)
 
@@ -155,7 +160,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_r
             for at in range(0, len(asked), 256):
                 part = asked.iloc[at : at + 256]
                 q = np.stack(part["x"])
-                near = beam_search(flat, graph, np.hstack([q, np.zeros((len(q), 1))]).astype(np.float32), max(beam, k + 1))
+                near = beam_search(flat, graph, np.hstack([_scaled(q), np.zeros((len(q), 1))]).astype(np.float32), max(beam, k + 1))
                 for own, vector, hits in zip(part["vec_id"], q, near, strict=True):
                     hits = hits[hits >= 0]
                     scores = (x[hits] * vector).sum(axis=1)
