@@ -250,8 +250,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
         more = confirmed(_pairs_with_leaders(members, turn))
         if more.isEmpty():
             break
-        links = links.union(more)
-        members = members.select("id", "doc_id", "bucket").join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        # Each document's link to its component stands for all links so far.
+        links = connected_components(links.union(more)).toDF("a", "b")
+        members = members.select("id", "doc_id", "bucket").join(links.toDF("doc_id", "component"), "doc_id", "left")
         members = members.withColumn("component", F.coalesce("component", "doc_id"))
         mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         members = stored_columns(members.join(mixed.where("low != high").select("bucket"), "bucket"))
