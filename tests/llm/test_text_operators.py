@@ -203,7 +203,8 @@ def test_repeated_passages_match_a_table_of_all_strings(spark):
             if seen[t[k:k + 200]] > 1:
                 gone[k:k + 200] = True
         kept = bytes(x for x, g in zip(t, gone) if not g)
-        assert (got[i].n_bytes, got[i].n_removed, bytes(got[i].kept)) == (len(t), gone.sum(), kept), i
+        spans = np.count_nonzero(np.diff(gone.astype(int), prepend=0) == 1)
+        assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, bytes(got[i].kept)) == (len(t), gone.sum(), spans, kept), i
         assert got[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
