@@ -49,6 +49,19 @@ def test_lines_in_three_documents_stay_in_the_last(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_equal_counting_them_one_by_one(spark):
+    rng = np.random.default_rng(5)
+    pool = [f"  Line {i} that several texts have {'x' * (i % 7)}" for i in range(60)]
+    texts = ["\n".join([pool[0]] * 2 + [pool[min(int(rng.exponential(12)), 59)].swapcase() for _ in range(rng.integers(0, 9))]) for _ in range(150)]
+    texts += [*ODD, texts[0]]
+    key = [[x.strip(" \t\n\v\f\r").lower() for x in (t or "").split("\n")] for t in texts]
+    holders = {k: [i for i, lines in enumerate(key) if k in lines] for lines in key for k in lines if len(k) >= 20}
+    for r in drop_repeated_lines(docs_of(spark, texts, 0)).collect():
+        lines, i = (texts[r.doc_id] or "").split("\n"), r.doc_id
+        kept = [x for x, k in zip(lines, key[i], strict=True) if len(holders.get(k, [])) < 3 or holders[k][-1] == i]
+        assert (r.text, r.n_lines, r.n_dropped) == ("\n".join(kept), len(lines), len(lines) - len(kept))
+
+
 def test_longest_rule_wins_and_block_wins_ties(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/x/", "block"), ("b.a.com", "/x/", "allow"),
                                    ("b.a.com", "/x/", "block"), ("org", "/p", "block")], "host string, path string, verdict string")
