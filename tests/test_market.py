@@ -16,7 +16,22 @@ from pyspark.sql import functions as F
 from compare import assert_frames_equal
 from lines import clean_rows
 from tillroll import jobs
-from tillroll.operators import as_reported, baskets, cleaning, corrections, customer_dimension, forecasts, level_shifts, reach, return_scores, summaries
+from tillroll.operators import (
+    as_reported,
+    baskets,
+    cleaning,
+    corrections,
+    customer_dimension,
+    forecasts,
+    level_shifts,
+    profit_drivers,
+    public_extract,
+    reach,
+    return_scores,
+    star_schema,
+    summaries,
+)
+from tillroll.schema import BUSINESS_COLUMNS
 from tillroll.sources import read_line_corrections, read_order_lines
 
 
@@ -148,3 +163,73 @@ def test_past_reports_equal_those_of_the_time(spark, sf_small):
         lines = corrections.apply_line_corrections(cleaning.clean_lines(landed.where(F.col("ingested_at") < known)), restated.where(F.col("changed_at") < known))
         want = summaries.monthly_sales(lines).select("order_month", "sales", "profit", "orders")
         assert_frames_equal(reported.where(F.col("as_of") == F.lit(as_of)).drop("as_of"), want)
+
+
+def test_offers_leave_out_what_a_customer_has(spark):
+    bought = [("O1", "x", "a"), ("O1", "x", "b"), ("O2", None, "a"), ("O2", None, "c"), ("O3", "y", "b"), (None, "y", "d"), ("O4", "z", "e"), ("O5", "w", None)]
+    lines = clean_rows(spark, [dict(row_id=1, order_id=o, customer_id=c, product_id=p, order_date=None) for o, c, p in bought])
+    got = sorted(tuple(r) for r in baskets.next_product_offers(lines).collect())
+    assert got == [("x", 1, "c", pytest.approx(1 / math.sqrt(2))), ("y", 1, "a", pytest.approx(1 / 2))]
+    assert baskets.next_product_offers(lines.limit(0)).count() == 0
+
+
+def test_equal_offers_are_ranked_by_id(spark):
+    many = [f"p{i:02}" for i in range(14)]
+    rows = [dict(row_id=1, order_id=f"O{p}", customer_id=None, product_id=q, order_date=None) for p in many for q in ("own", p)]
+    rows.append(dict(row_id=1, order_id="Oown", customer_id="c", product_id="own", order_date=None))
+    got = baskets.next_product_offers(clean_rows(spark, rows)).orderBy("offer_rank").collect()
+    assert [r.product_id for r in got] == many[:10] and [r.offer_rank for r in got] == list(range(1, 11))
+
+
+def test_effects_add_up_to_the_change_in_profit(spark):
+    sold = [("p", 2020, 10, 100.0, 0.0, 20.0), ("p", 2021, 20, 180.0, 0.1, 30.0), ("gone", 2020, 1, 5.0, 0.0, 2.0), ("p", 2023, 1, 9.0, 0.0, 4.0),
+            ("free", 2021, 1, 0.0, 1.0, -3.0), ("p", 2021, 0, 5.0, 0.0, 5.0), ("p", 2021, 1, 5.0, None, 5.0), (None, 2021, 1, 5.0, 0.0, 5.0)]
+    lines = clean_rows(spark, [dict(row_id=1, order_id="O", product_id=p, order_date=f"{y}-05-05", quantity=q, sales=s, discount=d, profit=g) for p, y, q, s, d, g in sold])
+    got = sorted(tuple(r) for r in profit_drivers.profit_change_drivers(lines).collect())
+    near = lambda *values: tuple(pytest.approx(v, abs=1e-6) for v in values)
+    assert got == [
+        ("gone", 2021, *near(2, 0, -2, 0, 0, 0)), ("p", 2021, *near(20, 30, 20, 0, -20, 10)),
+        ("p", 2022, *near(30, 0, -30, 0, 0, 0)), ("p", 2023, *near(0, 4, 4, 0, 0, 0))]
+    assert profit_drivers.profit_change_drivers(lines.limit(0)).count() == 0
+
+
+def test_public_places_are_shared_by_enough_customers(spark):
+    def slow(rows, least):
+        rows = [dict(r) for r in rows]
+        for place in ("city", "state", "region", "country", None):
+            seen = defaultdict(set)
+            key = lambda r: tuple(r[c] for c in public_extract.GROUP)
+            for r in rows:
+                seen[key(r)] |= {r["customer_id"]} - {None}
+            small = [len(seen[key(r)]) < least for r in rows]
+            if place is None:
+                return [r for r, s in zip(rows, small) if not s]
+            for r, s in zip(rows, small):
+                r[place] = None if s else r[place]
+
+    rnd = random.Random(4)
+    rows = [dict(row_id=i, order_id="O", order_date="2020-01-05", sales=float(i), customer_id=rnd.choice([None, *"abcdefgh"]), segment=rnd.choice("ST"),
+                 country=rnd.choice("AAB"), region=rnd.choice("NNNS"), state=rnd.choice(["1", "1", "2", None]), city=rnd.choice(["u", "v", "w", None])) for i in range(150)]
+    rows.append({**rows[0], "segment": "alone"})
+    got = public_extract.public_extract(clean_rows(spark, rows), least=4)
+    assert got.columns == public_extract.PUBLIC_COLUMNS
+    pick = ("sales", *public_extract.GROUP)
+    assert sorted(map(repr, (tuple(r[c] for c in pick) for r in got.collect()))) == sorted(repr(tuple(r[c] for c in pick)) for r in slow(rows, 4))
+    assert public_extract.public_extract(clean_rows(spark, rows[:1])).count() == 0
+
+
+def test_star_schema_gives_the_lines_back_and_keeps_its_keys(spark, sf_small, tmp_path):
+    lines, path = jobs.clean_order_lines(spark, sf_small).checkpoint(), str(tmp_path / "warehouse")
+    tables = lambda: {n: {tuple(r) for r in spark.read.parquet(f"{path}/{n}").collect()} for n in star_schema.DIMENSIONS}
+    star_schema.load_star_schema(path, lines.where("row_id % 3 = 0"))
+    early = tables()
+    star_schema.load_star_schema(path, lines)
+    late = tables()
+    assert all(early[n] < late[n] for n in early)
+    joined = star_schema.load_star_schema(path, lines)
+    assert tables() == late and joined.count() == lines.count()
+    for name in star_schema.DIMENSIONS:
+        dimension = spark.read.parquet(f"{path}/{name}")
+        assert dimension.count() == dimension.select(f"{name}_key").distinct().count() == dimension.drop(f"{name}_key").distinct().count()
+        joined = joined.join(dimension, f"{name}_key")
+    assert_frames_equal(joined.select(*BUSINESS_COLUMNS), lines.select(*BUSINESS_COLUMNS))

@@ -18,6 +18,8 @@ from tillroll.operators import (
     distributions_sql,
     enrich_sql,
     forecasts_sql,
+    profit_drivers_sql,
+    public_extract_sql,
     quality_sql,
     rfm_sql,
     summaries_sql,
@@ -27,6 +29,9 @@ from tillroll.streaming import line_stream_sql
 
 CASES = {
     "products_bought_together": (jobs.products_bought_together, baskets_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "next_product_offers": (jobs.next_product_offers, baskets_sql.NEXT_PRODUCT_OFFERS_SQL),
+    "profit_change_drivers": (jobs.profit_change_drivers, profit_drivers_sql.PROFIT_CHANGE_DRIVERS_SQL),
+    "public_dashboard_extract": (jobs.public_dashboard_extract, public_extract_sql.PUBLIC_EXTRACT_SQL),
     "product_sales_forecast": (jobs.product_sales_forecast, forecasts_sql.PRODUCT_SALES_FORECAST_SQL),
     "customer_history": (jobs.customer_history, customer_dimension_sql.CUSTOMER_HISTORY_SQL),
     "sales_cube": (jobs.sales_cube, cube_sql.SALES_CUBE_SQL),
@@ -113,7 +118,8 @@ def test_job_matches_statement(spark, sf_small, name):
 
 
 @pytest.mark.parametrize("name", ["load_clean_lines", "customer_rfm", "cohort_counts", "apply_line_corrections",
-                                  "margin_box_stats", "dashboard_export"])
+                                  "margin_box_stats", "dashboard_export", "next_product_offers", "profit_change_drivers",
+                                  "public_dashboard_extract"])
 def test_job_matches_statement_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):

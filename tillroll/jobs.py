@@ -29,11 +29,14 @@ from tillroll.operators import (
     enrich,
     forecasts,
     level_shifts,
+    profit_drivers,
+    public_extract,
     quality,
     ranking,
     reach,
     return_scores,
     rfm,
+    star_schema,
     summaries,
     trends,
 )
@@ -576,6 +579,14 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.products_bought_together(clean_order_lines(spark, data_dir))
 
 
+def next_product_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.next_product_offers(shared_clean_lines(spark, data_dir))
+
+
+def profit_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profit_drivers.profit_change_drivers(clean_order_lines(spark, data_dir))
+
+
 def product_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.product_sales_forecast(clean_order_lines(spark, data_dir))
 
@@ -605,6 +616,21 @@ def customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.monthly_reach(reach.add_to_reach(spark, output_dir(spark, data_dir, "daily_reach"), lines))
 
 
+def public_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the lines that can be shown outside the company as CSV with a header,
+    and return them."""
+    extract = public_extract.public_extract(shared_clean_lines(spark, data_dir))
+    extract = plans.materialize_lines(extract, new_run_dir(spark, "public-extract"))
+    write_csv(extract, output_dir(spark, data_dir, "public_dashboard_data"))
+    return extract
+
+
+def warehouse_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the clean lines into the stored fact table and dimensions, and return
+    the fact table."""
+    return star_schema.load_star_schema(output_dir(spark, data_dir, "warehouse"), shared_clean_lines(spark, data_dir))
+
+
 def sales_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_reported.sales_as_reported(read_order_lines(spark, data_dir), read_line_corrections(spark, data_dir))
 
