@@ -7,6 +7,7 @@ import datetime as dt
 import itertools
 import math
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -181,6 +182,27 @@ def test_equal_offers_are_ranked_by_id(spark):
     assert [r.product_id for r in got] == many[:10] and [r.offer_rank for r in got] == list(range(1, 11))
 
 
+def test_offers_of_small_blocks_equal_brute_force(spark, monkeypatch):
+    for size in ("OWNED_PER_BLOCK", "AFFINITIES_PER_BLOCK", "SCORES_AT_ONCE"):
+        monkeypatch.setattr(baskets, size, 60)
+    rnd = random.Random(3)
+    bought = {(o, f"c{o % 17}", f"p{int(rnd.random() ** 2 * 40):02}") for o in range(150) for _ in range(3)}
+    lines = clean_rows(spark, [dict(row_id=1, order_id=f"O{o}", customer_id=c, product_id=p, order_date=None) for o, c, p in bought])
+    orders, owned = defaultdict(set), defaultdict(set)
+    for o, c, p in bought:
+        orders[p].add(o)
+        owned[c].add(p)
+    want = {}
+    for c, has in owned.items():
+        scores = {p: sum(len(orders[p] & orders[q]) / math.sqrt(len(orders[p]) * len(orders[q])) for q in has) for p in orders.keys() - has}
+        best = sorted((-round(s, 9), p) for p, s in scores.items() if s > 0)[:10]
+        want |= {(c, i + 1): (p, pytest.approx(-s, abs=1e-8)) for i, (s, p) in enumerate(best)}
+    offers = baskets.next_product_offers(lines)
+    assert {(r.customer_id, r.offer_rank): (r.product_id, r.score) for r in offers.collect()} == want
+    # A customer's candidates are many times its purchases: they stay in their task.
+    assert not re.search(r"hashpartitioning\(customer_id#\d+, product", offers._jdf.queryExecution().executedPlan().toString())
+
+
 def test_effects_add_up_to_the_change_in_profit(spark):
     sold = [("p", 2020, 10, 100.0, 0.0, 20.0), ("p", 2021, 20, 180.0, 0.1, 30.0), ("gone", 2020, 1, 5.0, 0.0, 2.0), ("p", 2023, 1, 9.0, 0.0, 4.0),
             ("free", 2021, 1, 0.0, 1.0, -3.0), ("p", 2021, 0, 5.0, 0.0, 5.0), ("p", 2021, 1, 5.0, None, 5.0), (None, 2021, 1, 5.0, 0.0, 5.0)]
