@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -298,3 +299,11 @@ def test_density_far_from_all_values_is_zero(spark):
     assert len(rows) == 200 and rows[100].density == 0.0
     n, s = 500_001, 500_001 ** -0.5
     assert rows[0].density == pytest.approx(0.3989422804 / (s * n ** -0.2) * (n - 1) / n, rel=1e-6)
+
+
+def test_repeated_rows_are_counted_without_moving_their_texts(spark):
+    rows = [dict(row_id=1, order_id=o, ship_mode=m, sales=s) for o, m, s in
+            [("O", None, 1.0), ("O", None, 1.0), (None, "O", 1.0), ("O ", None, 1.0), ("O", None, None), ("O", None, None), ("O", None, 1.0)]]
+    counted = quality.duplicate_row_count(landed_rows(spark, rows))
+    assert counted.first().duplicate_rows == 3
+    assert not re.search(r"hashpartitioning\([^)]*(order_id|city)", counted._jdf.queryExecution().executedPlan().toString())
