@@ -141,3 +141,10 @@ def test_lateness_goes_by_the_earliest_copy_in_any_order(spark, tmp_path, order)
     for batch_id, i in enumerate(order):
         stream.process_batch(copies[i], batch_id)
     assert [(r.row_id, r.days_late) for r in stream.late_lines().collect()] == [(2, 46)]
+
+
+def test_first_lines_are_shuffled_once(spark, sf_small):
+    landed = read_order_lines(spark, sf_small)
+    first = LineStream.clean_batch(landed, by_month=True)
+    assert first._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert_frames_equal(first, LineStream.clean_batch(landed))

@@ -26,13 +26,16 @@ from pyspark.sql.types import StructType
 from tillroll.functions import money, month_number, utc_date, utc_micros_of_date
 from tillroll.functions.numeric import MONEY_TYPE
 from tillroll.operators import cleaning
-from tillroll.operators.common import not_null, with_scalars
+from tillroll.operators.common import not_null, row_hashes, with_scalars
 from tillroll.schema import BUSINESS_COLUMNS, CLEAN_COLUMNS, LANDED_SCHEMA
 
 AGGREGATES = ("monthly", "orders", "customers", "cohorts", "late")
 
 RFM_KEYS = ["customer_id", "customer_name", "segment"]
 
+#: Most tasks that get lines of the same month when nothing of it is stored yet.
+TASKS_PER_MONTH = 16
+
 _LATE_AFTER_MICROS = 720 * 3600 * 1_000_000
 
 
@@ -127,42 +130,54 @@ class LineStream:
             empty = self.spark.createDataFrame([], self._schema(name))
             empty.write.mode("ignore").partitionBy(*self._partitions(name)).parquet(self.path(name))
 
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
+    def _write(self, df: DataFrame, name: str, batch_id: int, sized: bool = False) -> None:
         # Rebalancing on the partition columns lets adaptive execution size
         # the write tasks per partition value (splitting a heavy month,
         # merging light ones), instead of every task writing a small file
-        # into every month it happens to hold.
+        # into every month it happens to hold. Tables without such a column
+        # come from a grouping, which has sized the tasks already.
         parts = [p for p in self._partitions(name) if p != "batch_id"]
-        out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", *parts)
+        out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        out = out.hint("rebalance", *parts) if parts and not sized else out
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self._partitions(name)).parquet(self.path(name)))
 
     # --- one micro-batch ---------------------------------------------------
 
     @staticmethod
-    def clean_batch(landed: DataFrame) -> DataFrame:
-        """Distinct clean lines of a batch with their earliest arrival."""
-        df = cleaning.arrivals(landed)
-        # Hashes skip nulls, so where they stand is hashed too.
-        every = [x for c in BUSINESS_COLUMNS for x in (F.col(c).isNull(), F.col(c))]
-        df = df.withColumns({"hash_1": F.xxhash64(*every), "hash_2": F.xxhash64(F.lit(1), *every)})
+    def clean_batch(landed: DataFrame, by_month: bool = False) -> DataFrame:
+        """Distinct clean lines of a batch with their earliest arrival. With
+        ``by_month`` the lines of a month are brought to a few tasks, as suits the
+        stored table. Copies of a line meet there too, so lines move only once."""
+        if by_month:
+            df = cleaning.trim_text(cleaning.parse_dates(landed.select(*BUSINESS_COLUMNS, "ingested_at")))
+            df = df.withColumns({"_month": F.trunc("order_date", "month"), "_share": F.pmod(F.xxhash64("row_id"), F.lit(TASKS_PER_MONTH))})
+            df = df.repartition("_month", "_share").groupBy(*BUSINESS_COLUMNS, "_month", "_share")
+            df = df.agg(F.min("ingested_at").alias("first_ingested_at")).drop("_month", "_share")
+        else:
+            df = cleaning.arrivals(landed)
+        df = df.withColumns(row_hashes(BUSINESS_COLUMNS))
         return cleaning.ship_days(cleaning.calendar_features(df))
 
-    def _new_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        months = [r[0] for r in batch.select("order_month").distinct().collect()]
+    def _new_lines(self, landed: DataFrame, batch_id: int) -> tuple[DataFrame, bool]:
+        """The batch's lines that are not stored yet, and whether they lie by month."""
+        # Looked up in the landed dates: these need not be reduced to distinct lines.
+        dates = cleaning.calendar_features(cleaning.parse_dates(landed.select("order_date")))
+        months = [r[0] for r in dates.select("order_month").distinct().collect()]
         dated = [m for m in months if m is not None]
         touched = F.col("order_month").isin(dated) if dated else F.lit(False)
         if None in months:
             touched = touched | F.col("order_month").isNull()
         stored = self.read("lines").where((F.col("batch_id") < batch_id) & touched).select("hash_1", "hash_2")
-        return batch.join(stored, ["hash_1", "hash_2"], "left_anti")
+        if stored.isEmpty():
+            return self.clean_batch(landed, by_month=True), True
+        return self.clean_batch(landed).join(stored, ["hash_1", "hash_2"], "left_anti"), False
 
     def process_batch(self, landed: DataFrame, batch_id: int) -> None:
         """Store the batch's new lines and their partial aggregates."""
-        batch = self.clean_batch(landed)
-        new = self._new_lines(batch, batch_id)
+        new, by_month = self._new_lines(landed, batch_id)
         self._write(new.select(*[c for c in CLEAN_COLUMNS if c != "order_month"], "first_ingested_at",
-                               "hash_1", "hash_2", "order_month"), "lines", batch_id)
+                               "hash_1", "hash_2", "order_month"), "lines", batch_id, sized=by_month)
         new = self.read("lines").where(F.col("batch_id") == batch_id)
         if "monthly" in self.aggregates:
             m = new.where(not_null("order_month"))
@@ -188,8 +203,11 @@ class LineStream:
                            .select("customer_id", "order_month").distinct(), "customer_months", batch_id)
         if "late" in self.aggregates:
             # Every copy counts: a later batch may hold the earlier arrival.
-            self._write(batch.where(not_null("order_date")).select(
-                "hash_1", "hash_2", "row_id", "order_date", "first_ingested_at"), "arrivals", batch_id)
+            cleaned = cleaning.trim_text(cleaning.parse_dates(landed.select(*BUSINESS_COLUMNS, "ingested_at")))
+            arrivals = cleaned.where(not_null("order_date")).select(
+                *[h.alias(name) for name, h in row_hashes(BUSINESS_COLUMNS).items()], "row_id", "order_date", "ingested_at")
+            self._write(arrivals.groupBy("hash_1", "hash_2", "row_id", "order_date").agg(
+                F.min("ingested_at").alias("first_ingested_at")), "arrivals", batch_id)
         if self.after_batch:
             self.after_batch(self)
 
