@@ -35,3 +35,8 @@ def test_customer_first_month_is_an_aggregate_not_a_window(spark, sf_small):
 def test_top_customers_is_a_distributed_top_k(spark, sf_small):
     p = jobs.top_customers_by_sales(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in p
+
+
+def test_enriched_lines_are_cleaned_once(spark, sf_small):
+    # Finding copies means a shuffle by all columns, the first being row_id.
+    assert plan(jobs.orders_enriched(spark, sf_small)).count("hashpartitioning(row_id") <= 1

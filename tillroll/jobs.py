@@ -381,7 +381,7 @@ def attach_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.orders_enriched(clean_order_lines(spark, data_dir))
+    return enrich.orders_enriched(shared_clean_lines(spark, data_dir))
 
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
