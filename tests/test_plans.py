@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tillroll import jobs
+from tillroll.operators.common import left_join_keyed
+from tillroll.sources import read_order_lines
 
 
 def plan(df) -> str:
@@ -40,3 +44,9 @@ def test_top_customers_is_a_distributed_top_k(spark, sf_small):
 def test_enriched_lines_are_cleaned_once(spark, sf_small):
     # Finding copies means a shuffle by all columns, the first being row_id.
     assert plan(jobs.orders_enriched(spark, sf_small)).count("hashpartitioning(row_id") <= 1
+
+
+def test_keyed_join_carries_only_needed_columns(spark, sf_small):
+    lines = read_order_lines(spark, sf_small)
+    orders = lines.groupBy("order_id").agg(F.count("*").alias("lines"))
+    assert "product_name" not in plan(left_join_keyed(lines, orders, "order_id").select("row_id", "lines"))

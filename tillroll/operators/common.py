@@ -65,9 +65,10 @@ def fail_when(df: DataFrame, condition: Column, message: str) -> DataFrame:
 def left_join_keyed(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``left.join(right, key, 'left')`` with the rows that have no key spread
     out. They can't match, but would all be hashed to one partition; a salt
-    that is 0 for real keys deals them over a thousand."""
+    that is 0 for real keys deals them over a thousand. It is taken from the row's
+    id if there is one, so that a join needn't carry columns that nobody asks for."""
     unkeyed = F.col(key).isNull()
-    spread = F.pmod(F.xxhash64(*left.columns), F.lit(1000)).cast("int") + 1
+    spread = F.pmod(F.xxhash64(*(["row_id"] if "row_id" in left.columns else left.columns)), F.lit(1000)).cast("int") + 1
     left = left.withColumn("_salt", F.when(unkeyed, spread).otherwise(0))
     # Not a plain 0: the optimizer would drop a constant from the join keys.
     right = right.withColumn("_salt", F.when(unkeyed, -1).otherwise(0))
