@@ -255,3 +255,13 @@ def test_star_schema_gives_the_lines_back_and_keeps_its_keys(spark, sf_small, tm
         assert dimension.count() == dimension.select(f"{name}_key").distinct().count() == dimension.drop(f"{name}_key").distinct().count()
         joined = joined.join(dimension, f"{name}_key")
     assert_frames_equal(joined.select(*BUSINESS_COLUMNS), lines.select(*BUSINESS_COLUMNS))
+
+
+def test_lines_meet_dimensions_without_their_texts(spark):
+    lines = clean_rows(spark, [dict(row_id=i, order_id="O", customer_id=c, city=None, order_date=None) for i, c in enumerate(["a", None, "a"])])
+    dimensions = {name: lines.select(*columns).distinct().select(F.monotonically_increasing_id().alias(f"{name}_key"), *columns)
+                  for name, columns in star_schema.DIMENSIONS.items()}
+    facts = star_schema.fact_rows(lines, dimensions)
+    keys = {r.row_id: r.customer_key for r in facts.collect()}
+    assert len(keys) == 3 and keys[0] == keys[2] != keys[1]
+    assert not re.search(r"Join \[[^\]]*(city|customer_id)#", facts._jdf.queryExecution().executedPlan().toString())

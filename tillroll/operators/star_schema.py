@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.common import broadcast_if_few, null_safe_join
+from tillroll.operators.common import broadcast_if_few, null_safe_join, row_hashes
 
 #: The columns that make up a row of each dimension.
 DIMENSIONS = {
@@ -38,13 +38,22 @@ def add_to_dimension(path: str, lines: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(known.schema).parquet(path)
 
 
+def fact_rows(lines: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """The lines with the keys of their dimension rows. Lines meet the dimensions by
+    hashes, so that the joins move no texts."""
+    hashes = {name: [h.alias(f"{name}_{n}") for n, h in row_hashes(columns).items()] for name, columns in DIMENSIONS.items()}
+    own = [c for c in FACT_COLUMNS if c in lines.columns]
+    facts = lines.select(*own, *[h for both in hashes.values() for h in both])
+    for name, dimension in dimensions.items():
+        keyed = dimension.select(f"{name}_key", *hashes[name])
+        facts = facts.join(broadcast_if_few(keyed), [f"{name}_hash_1", f"{name}_hash_2"])
+    return facts.select(*FACT_COLUMNS)
+
+
 def load_star_schema(path: str, lines: DataFrame) -> DataFrame:
     """Bring the dimensions below ``path`` up to date with ``lines``, replace the
     fact table there and return it: one row per line with the keys of its customer,
     product and place. Joining the dimensions back gives the lines again."""
-    facts = lines
-    for name, columns in DIMENSIONS.items():
-        dimension = add_to_dimension(f"{path}/{name}", lines, name)
-        facts = null_safe_join(facts, broadcast_if_few(dimension), columns)
-    facts.select(*FACT_COLUMNS).write.mode("overwrite").parquet(f"{path}/sales")
+    dimensions = {name: add_to_dimension(f"{path}/{name}", lines, name) for name in DIMENSIONS}
+    fact_rows(lines, dimensions).write.mode("overwrite").parquet(f"{path}/sales")
     return lines.sparkSession.read.parquet(f"{path}/sales")
