@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from lines import six_lines
 from tillroll import jobs, plans
 from tillroll.operators import enrich, rfm
 
@@ -67,3 +68,8 @@ def test_pipeline_runs_chosen_stages_only(spark, sf_small, tmp_path):
     assert got == {"monthly_sales", "category_summary", "region_summary"}
     with pytest.raises(ValueError):
         plans.run_all_stages(lines, str(tmp_path / "q"), stages=("nope",))
+
+
+def test_quality_report_moves_no_whole_lines(spark):
+    repeats = plans.quality_report(six_lines(spark))["duplicate_row_count"]
+    assert "hashpartitioning(row_id" not in repeats._jdf.queryExecution().executedPlan().toString()
