@@ -130,15 +130,8 @@ class LineStream:
             empty = self.spark.createDataFrame([], self._schema(name))
             empty.write.mode("ignore").partitionBy(*self._partitions(name)).parquet(self.path(name))
 
-    def _write(self, df: DataFrame, name: str, batch_id: int, sized: bool = False) -> None:
-        # Rebalancing on the partition columns lets adaptive execution size
-        # the write tasks per partition value (splitting a heavy month,
-        # merging light ones), instead of every task writing a small file
-        # into every month it happens to hold. Tables without such a column
-        # come from a grouping, which has sized the tasks already.
-        parts = [p for p in self._partitions(name) if p != "batch_id"]
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        out = out.hint("rebalance", *parts) if parts and not sized else out
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self._partitions(name)).parquet(self.path(name)))
 
@@ -159,8 +152,8 @@ class LineStream:
         df = df.withColumns(row_hashes(BUSINESS_COLUMNS))
         return cleaning.ship_days(cleaning.calendar_features(df))
 
-    def _new_lines(self, landed: DataFrame, batch_id: int) -> tuple[DataFrame, bool]:
-        """The batch's lines that are not stored yet, and whether they lie by month."""
+    def _new_lines(self, landed: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's lines that are not stored yet, dealt by month as the table is."""
         # Looked up in the landed dates: these need not be reduced to distinct lines.
         dates = cleaning.calendar_features(cleaning.parse_dates(landed.select("order_date")))
         months = [r[0] for r in dates.select("order_month").distinct().collect()]
@@ -170,14 +163,17 @@ class LineStream:
             touched = touched | F.col("order_month").isNull()
         stored = self.read("lines").where((F.col("batch_id") < batch_id) & touched).select("hash_1", "hash_2")
         if stored.isEmpty():
-            return self.clean_batch(landed, by_month=True), True
-        return self.clean_batch(landed).join(stored, ["hash_1", "hash_2"], "left_anti"), False
+            return self.clean_batch(landed, by_month=True)
+        # Rebalancing lets adaptive execution size the write tasks per month
+        # (splitting a heavy month, merging light ones), instead of every task
+        # writing a small file into every month it happens to hold.
+        return self.clean_batch(landed).join(stored, ["hash_1", "hash_2"], "left_anti").hint("rebalance", "order_month")
 
     def process_batch(self, landed: DataFrame, batch_id: int) -> None:
         """Store the batch's new lines and their partial aggregates."""
-        new, by_month = self._new_lines(landed, batch_id)
+        new = self._new_lines(landed, batch_id)
         self._write(new.select(*[c for c in CLEAN_COLUMNS if c != "order_month"], "first_ingested_at",
-                               "hash_1", "hash_2", "order_month"), "lines", batch_id, sized=by_month)
+                               "hash_1", "hash_2", "order_month"), "lines", batch_id)
         new = self.read("lines").where(F.col("batch_id") == batch_id)
         if "monthly" in self.aggregates:
             m = new.where(not_null("order_month"))
