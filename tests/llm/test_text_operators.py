@@ -170,6 +170,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_edited_copies_are_first_compared_with_their_source(spark):
+    # Made up: 40 sets share a bucket, and set 17 meets most others in all of its buckets.
+    rows = [(i, i, 0, 118 if i == 17 else 42, i) for i in range(40)]
+    members = spark.createDataFrame(rows, "id long, doc_id long, bucket long, meets long, component long")
+    pairs = near_dedup._pairs_with_leaders(members, 0).collect()
+    assert sorted((r.a, r.b) for r in pairs) == [(i, 17) for i in range(40) if i != 17]
+
+
 def test_documents_of_one_id_are_linked_through_each_text(spark):
     # Documents 0 to 4 have three texts each; every text has an edited copy.
     rows = [(i, prose(10 * i + k, 60)) for i in range(5) for k in range(3)]

@@ -150,13 +150,15 @@ def _confirmed(percent: int, size: int):
     return confirm
 
 
-def _pairs_with_leaders(members: DataFrame, turn: int, leaders: int = 12) -> DataFrame:
+def _pairs_with_leaders(members: DataFrame, turn: int) -> DataFrame:
     """Each set with the leader that it shares most buckets with, if they are not
-    in one component yet. A bucket's leaders are its smallest sets by a hash that
-    changes with every ``turn``, so they tend to lead in many buckets."""
-    order = Window.partitionBy("bucket").orderBy(F.xxhash64(F.lit(turn), "id"), "id")
-    leading = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leaders)
-    leading = leading.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
+    in one component yet. A bucket has one leader, so there are never more rows
+    than members. At first that is the set that meets most others in all of its
+    buckets: in a group of edited copies it is the one closest to their source,
+    and so to all of them. Later turns take any other by hash."""
+    first = F.col("meets") if turn == 0 else F.xxhash64(F.lit(turn), "id")
+    leading = members.groupBy("bucket").agg(F.max(F.struct(first, "id", "component")).alias("leader"))
+    leading = leading.select("bucket", F.col("leader.id").alias("b"), F.col("leader.component").alias("other"))
     led = members.join(leading, "bucket").where("component != other").groupBy("id", "b").count()
     return led.groupBy(F.col("id").alias("a")).agg(F.max(F.struct("count", "b"))["b"].alias("b"))
 
@@ -210,9 +212,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     Documents with equal sets are first drawn together, so only distinct sets
     are compared. Each set has a number of its own, as one document can have
     several; links then join the smallest documents of two sets. In each bucket
-    of equal bands, a set is checked against the bucket's leaders, not against
+    of equal bands, a set is checked against the bucket's leader, not against
     every other set. Up to ``turns`` such turns, each with new leaders, join most
-    copies. Sets that then still share a bucket with another component are paired
+    copies; they end once a turn finds few links more. Sets that then still share a bucket with another component are paired
     through their rarest shingles, which misses no link. Each pair must pass the
     sketches' estimate before its full sets are compared.
     """
@@ -228,8 +230,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     same_id = same_id.join(classes, ["set_1", "set_2"]).select("a", F.col("doc_id").alias("b"))
 
     members = classes.select("id", "doc_id", F.explode(_bands(F.col("sketch"))).alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = stored_columns(members.join(shared, "bucket").withColumn("component", F.col("doc_id")))
+    shared = members.groupBy("bucket").count().where("count > 1")
+    meets = F.sum("count").over(Window.partitionBy("id")).alias("meets")
+    members = members.join(shared, "bucket").select("id", "doc_id", "bucket", meets, F.col("doc_id").alias("component"))
+    members = stored_columns(members)
 
     sketches = classes.join(members.select("id").distinct(), "id", "left_semi").select("id", "doc_id", "version", "n", "sketch")
     texts = docs.join(sketches.select("id", "doc_id", "version"), ["doc_id", "version"])
@@ -246,13 +250,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
         return stored_columns(pairs.mapInPandas(_confirmed(percent, shingle_words), "a bigint, b bigint"))
 
     links = members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
+    most = 0
     for turn in range(turns):
         more = confirmed(_pairs_with_leaders(members, turn))
-        if more.isEmpty():
+        found, links = more.count(), links.union(more)
+        if found * 10 <= most:
             break
+        most = max(most, found)
         # Each document's link to its component stands for all links so far.
-        links = connected_components(links.union(more)).toDF("a", "b")
-        members = members.select("id", "doc_id", "bucket").join(links.toDF("doc_id", "component"), "doc_id", "left")
+        links = connected_components(links).toDF("a", "b")
+        members = members.select("id", "doc_id", "bucket", "meets").join(links.toDF("doc_id", "component"), "doc_id", "left")
         members = members.withColumn("component", F.coalesce("component", "doc_id"))
         mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         members = stored_columns(members.join(mixed.where("low != high").select("bucket"), "bucket"))
