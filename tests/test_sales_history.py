@@ -16,7 +16,7 @@ from tillroll.operators import cleaning, corrections
 from tillroll.schema import CORRECTIONS_SCHEMA, CSV_EXPORTS_SCHEMA
 from tillroll.sources import read_csv_exports, read_line_corrections, read_order_lines
 from tillroll.sources.csv_exports import parse_csv_exports
-from tillroll.streaming import SalesHistory, landed_stream
+from tillroll.streaming import SalesHistory, landed_stream, sales_history
 
 HEADER = "Row ID,Order ID,Order Date,Ship Date,Ship Mode,Customer ID,Customer Name,Segment,Country,Region,State,City,Postal Code,Category,Sub-Category,Product ID,Product Name,Sales,Quantity,Discount,Profit"
 #: Also in the store lines below, but for the row id and sales.
@@ -112,3 +112,9 @@ def test_streams_resume_and_agree_with_the_batch_merge(spark, sf_small, tmp_path
     again = run(export_lines=("exports", exports), store_lines=("lines", lines), restatements=("restated", restated))
     assert again.count() == want.count() > 0
     assert_frames_equal(jobs.unified_sales_history(spark, sf_small), want)
+
+
+def test_landing_lines_shuffles_none(spark):
+    landed = sales_history.FEEDS["store_lines"](store_lines(spark))
+    assert landed.count() == 5
+    assert "Exchange" not in landed._jdf.queryExecution().executedPlan().toString()

@@ -21,10 +21,19 @@ from tillroll.operators.corrections import mark_deleted
 from tillroll.schema import BUSINESS_COLUMNS, CLEAN_COLUMNS, CLEAN_SCHEMA, CORRECTIONS_SCHEMA
 from tillroll.sources.csv_exports import parse_csv_exports
 
+
+
+def _cleaned(lines: DataFrame) -> DataFrame:
+    """Typed and trimmed lines with their order month. Copies stay: they are
+    dropped with those from other batches and the other feed."""
+    lines = cleaning.trim_text(cleaning.parse_dates(cleaning.business_columns(lines)))
+    return lines.withColumn("order_month", F.trunc("order_date", "month"))
+
+
 #: What each feed's rows become in its table.
 FEEDS = {
-    "store_lines": lambda landed: cleaning.clean_lines(landed.select(*BUSINESS_COLUMNS)),
-    "export_lines": lambda landed: cleaning.clean_lines(parse_csv_exports(landed)),
+    "store_lines": _cleaned,
+    "export_lines": lambda landed: _cleaned(parse_csv_exports(landed)),
     "restatements": lambda landed: landed.dropDuplicates(),
 }
 LINE_FEEDS = ("store_lines", "export_lines")
@@ -41,7 +50,8 @@ class SalesHistory:
         """A stored table; without rows before anything is written to it."""
         schema = {"restatements": CORRECTIONS_SCHEMA, "published": "feed string, last_batch bigint"}.get(name, CLEAN_SCHEMA)
         if name in FEEDS:
-            schema = self.spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("bigint")).schema
+            landed = self.spark.createDataFrame([], schema).drop("order_year", "order_yearmonth", "ship_days")
+            schema = landed.withColumn("batch_id", F.lit(0).cast("bigint")).schema
         if name == "history":
             schema = self.spark.createDataFrame([], schema).withColumn("deleted", F.lit(False)).schema
         empty = self.spark.createDataFrame([], schema)
@@ -52,8 +62,7 @@ class SalesHistory:
 
     def _replace(self, df: DataFrame, name: str, *partitions: str) -> None:
         """Write ``df`` over the partitions that it has rows for."""
-        sized = df.hint("rebalance", *[p for p in partitions if p != "batch_id"])
-        (sized.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*partitions).parquet(f"{self.root}/{name}"))
 
     def land(self, feed: str, landed: DataFrame, batch_id: int) -> None:
@@ -85,9 +94,14 @@ class SalesHistory:
             self.spark.createDataFrame(marks, "feed string, last_batch bigint").coalesce(1).write.mode("overwrite").parquet(f"{self.root}/published")
 
     def _rebuild(self, lines: dict[str, DataFrame], touched: Column) -> None:
-        both = lines["store_lines"].unionByName(lines["export_lines"]).where(touched).select(*CLEAN_COLUMNS).dropDuplicates(BUSINESS_COLUMNS)
+        both = lines["store_lines"].unionByName(lines["export_lines"]).where(touched).select(*BUSINESS_COLUMNS)
+        # Dealt by id, copies of a line meet each other and their restatements in one shuffle.
+        known = both.where("row_id is not null").repartition("row_id").dropDuplicates()
         # Deleted lines stay, marked: a month whose lines are all deleted must be replaced too.
-        self._replace(mark_deleted(both, self._read("restatements").drop("batch_id")), "history", "order_month")
+        known = mark_deleted(known, self._read("restatements").drop("batch_id"))
+        rows = known.unionByName(both.where("row_id is null").dropDuplicates().withColumn("deleted", F.lit(False)))
+        rows = rows.withColumn("order_month", F.trunc("order_date", "month")).hint("rebalance", "order_month")
+        self._replace(cleaning.ship_days(cleaning.calendar_features(rows)), "history", "order_month")
 
     def run(self, **streams: DataFrame) -> DataFrame:
         """Take in all that has landed in the given feeds (see ``FEEDS``) since the
