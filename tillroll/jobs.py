@@ -606,7 +606,7 @@ def sales_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- dashboards and past reports --------------------------------------------
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cube.sales_cube(clean_order_lines(spark, data_dir))
+    return cube.sales_cube(cleaning.clean_line_columns(read_order_lines(spark, data_dir), cube.CUBE_LINE_COLUMNS))
 
 
 def customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions import clip, parse_us_date, round_half_even, safe_ratio, strip_white_space
+from tillroll.operators.common import row_hashes
 from tillroll.schema import BUSINESS_COLUMNS, CLEAN_COLUMNS, DATE_COLUMNS, MONEY_COLUMNS
 
 
@@ -84,6 +85,14 @@ def clean_lines(landed: DataFrame) -> DataFrame:
     return df.select(*[c for c in CLEAN_COLUMNS if c in df.columns])
 
 
+def clean_line_columns(landed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the clean line table, one row per clean line. Copies are
+    found by hashes of whole lines, so that only these columns are shuffled."""
+    df = trim_text(parse_dates(business_columns(landed)))
+    df = ship_days(calendar_features(df.withColumns(row_hashes(df.columns))))
+    return df.select(*columns, "hash_1", "hash_2").distinct().select(*columns)
+
+
 def with_profit_margin(df: DataFrame, out: str = "profit_margin") -> DataFrame:
     """Profit over sales per line, a fraction; null when sales is zero or
     either value is null. It may fall outside -1..1."""
