@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lines import six_lines
+from lines import landed_rows, six_lines
 from tillroll import jobs, plans
 from tillroll.operators import enrich, rfm
 
@@ -73,3 +73,17 @@ def test_pipeline_runs_chosen_stages_only(spark, sf_small, tmp_path):
 def test_quality_report_moves_no_whole_lines(spark):
     repeats = plans.quality_report(six_lines(spark))["duplicate_row_count"]
     assert "hashpartitioning(row_id" not in repeats._jdf.queryExecution().executedPlan().toString()
+
+
+def test_enriching_lines_stored_by_order_shuffles_no_lines(spark, tmp_path):
+    line = dict(order_id="O1", customer_id="A", order_date="1/5/2020", ship_date="1/6/2020", sales=10.5, profit=1.0)
+    landed = landed_rows(spark, [
+        dict(line, row_id=1), dict(line, row_id=1, customer_id=" A "), dict(line, row_id=2, sales=None),
+        dict(line, row_id=3, order_id="O2"), dict(line, row_id=4, order_id=None), dict(line, row_id=5, order_id=None)])
+    lines = plans.clean_lines_by_order(landed, str(tmp_path / "lines"))
+    rows = enrich.attach_order_totals(lines)
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    got = {r.row_id: tuple(r[c] for c in enrich.ORDER_TOTAL_COLUMNS) for r in rows.collect()}
+    none = (None, None, None)
+    assert rows.count() == 5
+    assert got == {1: (10.5, 2.0, 2), 2: (10.5, 2.0, 2), 3: (10.5, 1.0, 1), 4: none, 5: none}

@@ -2,6 +2,7 @@
 
 from tillroll.plans.stages import (
     STAGE_TABLES,
+    clean_lines_by_order,
     customer_stage,
     dashboard_stage,
     explore_stage,
@@ -9,10 +10,12 @@ from tillroll.plans.stages import (
     materialize_lines,
     quality_report,
     run_all_stages,
+    store_by_order,
 )
 
 __all__ = [
     "STAGE_TABLES",
+    "clean_lines_by_order",
     "customer_stage",
     "dashboard_stage",
     "explore_stage",
@@ -20,4 +23,5 @@ __all__ = [
     "materialize_lines",
     "quality_report",
     "run_all_stages",
+    "store_by_order",
 ]
