@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll import jobs
+from tillroll.operators import enrich
 from tillroll.operators.common import left_join_keyed
 from tillroll.sources import read_order_lines
 
@@ -50,3 +52,9 @@ def test_keyed_join_carries_only_needed_columns(spark, sf_small):
     lines = read_order_lines(spark, sf_small)
     orders = lines.groupBy("order_id").agg(F.count("*").alias("lines"))
     assert "product_name" not in plan(left_join_keyed(lines, orders, "order_id").select("row_id", "lines"))
+
+
+@pytest.mark.parametrize("job", ["dashboard_export"])
+def test_exports_put_order_totals_on_lines_without_a_shuffle(spark, sf_small, monkeypatch, job):
+    monkeypatch.setattr(jobs, "_exported", lambda lines, path: enrich.attach_order_totals(lines))
+    assert "Exchange" not in plan(getattr(jobs, job)(spark, sf_small))
