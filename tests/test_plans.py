@@ -54,7 +54,7 @@ def test_keyed_join_carries_only_needed_columns(spark, sf_small):
     assert "product_name" not in plan(left_join_keyed(lines, orders, "order_id").select("row_id", "lines"))
 
 
-@pytest.mark.parametrize("job", ["dashboard_export"])
+@pytest.mark.parametrize("job", ["dashboard_export", "corrected_dashboard_export"])
 def test_exports_put_order_totals_on_lines_without_a_shuffle(spark, sf_small, monkeypatch, job):
     monkeypatch.setattr(jobs, "_exported", lambda lines, path: enrich.attach_order_totals(lines))
     assert "Exchange" not in plan(getattr(jobs, job)(spark, sf_small))
