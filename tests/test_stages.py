@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lines import landed_rows, six_lines
 from tillroll import jobs, plans
 from tillroll.operators import enrich, rfm
+from tillroll.plans import stages
 
 TEN = ["monthly_sales", "category_summary", "region_summary", "orders_enriched", "monthly_features",
        "customer_rfm", "rfm_segment_summary", "cohort_counts", "cohort_retention", "dashboard_data"]
@@ -87,3 +88,14 @@ def test_enriching_lines_stored_by_order_shuffles_no_lines(spark, tmp_path):
     none = (None, None, None)
     assert rows.count() == 5
     assert got == {1: (10.5, 2.0, 2), 2: (10.5, 2.0, 2), 3: (10.5, 1.0, 1), 4: none, 5: none}
+
+
+def test_all_stages_share_lines_stored_by_order(spark, tmp_path, monkeypatch):
+    shared = []
+    monkeypatch.setattr(stages, "feature_stage", lambda lines, out_dir, *_: shared.append(lines) or stages._summary(spark, []))
+    out = str(tmp_path / "all")
+    plans.run_all_stages(six_lines(spark), out, stages=("explore", "features"))
+    totals = enrich.attach_order_totals(shared[0])
+    assert "Exchange" not in totals._jdf.queryExecution().executedPlan().toString()
+    overview = spark.read.option("header", True).csv(f"{out}/quality_report/dataset_overview").first()
+    assert (overview["rows"], overview["columns"]) == ("6", "25")
