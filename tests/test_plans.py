@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll import jobs
+from tillroll import jobs, plans
 from tillroll.operators import enrich
 from tillroll.operators.common import left_join_keyed
 from tillroll.sources import read_order_lines
@@ -58,3 +58,10 @@ def test_keyed_join_carries_only_needed_columns(spark, sf_small):
 def test_exports_put_order_totals_on_lines_without_a_shuffle(spark, sf_small, monkeypatch, job):
     monkeypatch.setattr(jobs, "_exported", lambda lines, path: enrich.attach_order_totals(lines))
     assert "Exchange" not in plan(getattr(jobs, job)(spark, sf_small))
+
+
+def test_stages_find_copies_of_lines_without_a_shuffle(spark, sf_small, monkeypatch):
+    stored = []
+    monkeypatch.setattr(plans, "store_by_order", lambda lines, path: stored.append(plan(lines)) or lines)
+    jobs._stage_input(spark, sf_small, "explore_stage")
+    assert len(stored) == 1 and "Exchange" not in stored[0]

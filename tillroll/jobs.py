@@ -40,7 +40,7 @@ from tillroll.operators import (
     summaries,
     trends,
 )
-from tillroll.schema import CORRECTIONS_SCHEMA, CSV_EXPORTS_SCHEMA, TEXT_COLUMNS
+from tillroll.schema import CLEAN_COLUMNS, CORRECTIONS_SCHEMA, CSV_EXPORTS_SCHEMA, TEXT_COLUMNS
 from tillroll.session import ensure_checkpoint_dir, new_run_dir, work_root
 from tillroll.sources import (
     csv_exports,
@@ -483,8 +483,8 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stage_input(spark: SparkSession, data_dir: str, label: str) -> tuple[DataFrame, str]:
     out_dir = output_dir(spark, data_dir, label)
-    lines = plans.materialize_lines(clean_order_lines(spark, data_dir), f"{out_dir}/_clean_lines")
-    return lines, out_dir
+    lines = plans.store_by_order(clean_lines_by_order(spark, data_dir), f"{out_dir}/_clean_lines")
+    return lines.select(*CLEAN_COLUMNS), out_dir
 
 
 def explore_stage(spark: SparkSession, data_dir: str) -> DataFrame:
